@@ -37,14 +37,18 @@ def amount_valid(text: Column) -> Column:
 
 
 def timestamp_value(text: Column) -> Column:
-    """The instant of valid timestamp text; NULL when the text is not in the grammar."""
-    date = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
-    time = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(text, TIMESTAMP_PATTERN, 3)
-    offset = (
-        F.when(zone.isin("", "Z", "UTC"), F.lit("+00:00"))
-        .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .otherwise(zone)
+    """The instant of valid timestamp text; NULL when the text is not in the grammar.
+
+    One regular expression checks the grammar; the text is then normalised with
+    plain substring operations (a time of 00:00:00 for a bare date, 'Z' when no
+    zone is given) and cast, so zoneless text is UTC whatever the session zone.
+    """
+    date = F.substring(text, 1, 10)
+    rest = F.substring(text, 11, 1 << 20)
+    has_time = F.substring(rest, 1, 1).isin("T", " ")
+    body = F.when(has_time, F.concat(date, F.lit(" "), F.substring(rest, 2, 1 << 20))).otherwise(
+        F.concat(date, F.lit(" 00:00:00"), rest)
     )
-    canonical = F.concat(date, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time), offset)
+    has_zone = rest.contains("+") | rest.contains("-") | rest.endswith("Z") | rest.endswith("UTC")
+    canonical = F.when(has_zone, body).otherwise(F.concat(body, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))

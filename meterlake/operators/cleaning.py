@@ -93,6 +93,7 @@ def file_binding(files: DataFrame) -> DataFrame:
     cols = [
         F.col("path"),
         F.col("header"),
+        batch_id(F.col("path")).alias("file_batch_uuid"),
         header_reason(F.col("header")).alias("reason"),
         F.size("header").alias("n_names"),
         extra_pos.alias("extra_pos"),
@@ -113,13 +114,13 @@ def bind_records(records: DataFrame, binding: DataFrame) -> DataFrame:
     out = joined.withColumn("short", F.size("cells") < F.col("n_names"))
     for name in _BOUND:
         pos = F.col(f"pos_{name}")
-        out = out.withColumn(f"raw_{name}", F.when(pos > 0, F.element_at(F.col("cells"), pos)))
+        out = out.withColumn(f"raw_{name}", F.when(pos > 0, F.try_element_at(F.col("cells"), pos)))
     return out
 
 
 def packed_extras(bound: DataFrame) -> Column:
     """Unknown columns as a JSON object of strings keyed by lower-cased name; NULL if none."""
-    values = F.transform(F.col("extra_pos"), lambda i: F.element_at(F.col("cells"), i))
+    values = F.transform(F.col("extra_pos"), lambda i: F.try_element_at(F.col("cells"), i))
     return F.when(F.size("extra_pos") > 0, F.to_json(F.map_from_arrays(F.col("extra_names"), values)))
 
 
@@ -167,7 +168,7 @@ def clean_bound(bound: DataFrame, keep: list[str] | None = None) -> DataFrame:
         text["use_amount_units"].alias("use_amount_units"),
         text["usage_status"].alias("usage_status"),
         other_json.alias("other_fields_json"),
-        batch_id(F.col("path")).alias("batch_uuid"),
+        F.col("file_batch_uuid").alias("batch_uuid"),
         reject_reasons(bound).alias("reasons"),
     )
 

@@ -40,3 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def spread(df):
+    """Spread a small input over all cores before CPU-heavy row work.
+
+    A table stored as one small file scans as a single partition; round-robin
+    repartitioning lets every core work on it. Large inputs already scan as many
+    partitions and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

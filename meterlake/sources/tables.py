@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.session import configure
+from meterlake.session import configure, spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,6 +12,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; the engine's session settings are applied first."""
+    """Read ``<folder>/<name>.parquet``; the engine's session settings are applied first.
+
+    Column pruning and filters still reach the Parquet scan: Catalyst pushes them
+    below the round-robin spread of small tables.
+    """
     configure(spark)
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
