@@ -77,7 +77,7 @@ def _list_folder(root: str, folder: str):
         fs, base = pafs.LocalFileSystem(), root
     target = base.rstrip("/") + "/" + folder.lstrip("/") if base else folder
     if fs.get_file_info(target).type != pafs.FileType.Directory:
-        raise FileNotFoundError(f"feed folder {target} is missing")
+        return []  # a missing folder matches nothing; the caller reports the feed
     out = []
     for entry in fs.get_file_info(pafs.FileSelector(target, recursive=False)):
         if entry.type == pafs.FileType.File:
