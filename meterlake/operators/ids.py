@@ -20,9 +20,9 @@ from meterlake.session import checkpoint_root
 def assign_ids(facts: DataFrame, start: int = 1, order: tuple[str, ...] = ("batch_uuid", "id"), partitions: int | None = None) -> DataFrame:
     """Add ``new_id``: the integers start .. start + N - 1, each used once."""
     spark = facts.sparkSession
-    checkpoint_root(spark)  # fail early without a shared checkpoint folder
+    root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        spark.sparkContext.setCheckpointDir(root)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = facts.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     counts = {r.p: r.n for r in ordered.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}

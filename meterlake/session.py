@@ -32,6 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, a laptop) has no shared folder to name;
+        # give it a private one and record it in the session.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="meterlake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the engine needs a shared folder for intermediate tables")
     return root.rstrip("/")
