@@ -22,7 +22,7 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _bound(spark: SparkSession, tables: str) -> DataFrame:
-    records = read_table(spark, tables, "usage_records").select("path", "line_no", "cells")
+    records = read_table(spark, tables, "usage_records", spread_rows=True).select("path", "line_no", "cells")
     return C.bind_records(records, C.file_binding(_files(spark, tables)))
 
 
@@ -99,7 +99,7 @@ def clean_usage_records(spark: SparkSession, tables: str) -> DataFrame:
 def reject_report(spark: SparkSession, tables: str) -> DataFrame:
     """Failed files and rejected records per feed and reason."""
     files = _files(spark, tables)
-    records = read_table(spark, tables, "usage_records").select("path", "line_no", "cells")
+    records = read_table(spark, tables, "usage_records", spread_rows=True).select("path", "line_no", "cells")
     per_file = records.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     failed = (
         C.check_headers(files)
@@ -304,14 +304,14 @@ def legacy_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the older layouts that cannot be upgraded, with reasons."""
     from meterlake.operators.legacy import legacy_rejects as rejects
 
-    return rejects(read_table(spark, tables, "legacy_usage"))
+    return rejects(read_table(spark, tables, "legacy_usage", spread_rows=True))
 
 
 def upgrade_legacy_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the older layouts in the current fact schema."""
     from meterlake.operators.legacy import upgrade_legacy
 
-    return upgrade_legacy(read_table(spark, tables, "legacy_usage"))
+    return upgrade_legacy(read_table(spark, tables, "legacy_usage", spread_rows=True))
 
 
 _LEGACY_CHECKED_SQL = """

@@ -11,11 +11,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; the engine's session settings are applied first.
 
-    Column pruning and filters still reach the Parquet scan: Catalyst pushes them
-    below the round-robin spread of small tables.
+    ``spread_rows`` spreads a small table over all cores, for CPU-heavy per-row
+    work such as cleaning raw records. Aggregations do not need it: they combine
+    map-side before their own shuffle. Column pruning and filters still reach the
+    Parquet scan either way.
     """
     configure(spark)
-    return spread(spark.read.parquet(table_path(folder, name)))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
