@@ -20,6 +20,7 @@ from meterlake.llm.words import NOT_SPACE, Texts, covered, find_words, per_text,
 SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, ratio double, kept boolean"
 BUCKETS = 1 << 16
 _GRAM = 3
+_PRIOR = 1000  # n-grams of the raw corpus added to the trusted ones
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -71,11 +72,9 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
     sample = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     weights = np.zeros(BUCKETS)
     counts = gram_counts(docs, sample).toPandas()  # one row a bucket at most
-    if counts["trusted"].sum():
-        raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
-        raw[counts["bucket"]] += counts["raw"]
-        good[counts["bucket"]] += counts["trusted"]
-        weights = np.log(good / good.sum()) - np.log(raw / raw.sum())
+    if good := counts["trusted"].sum():
+        raw = counts["raw"] / counts["raw"].sum()
+        weights[counts["bucket"]] = np.log((counts["trusted"] + _PRIOR * raw) / (good + _PRIOR) / raw)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):

@@ -67,7 +67,7 @@ def test_quality_rules_count_and_tell_domains_apart(spark, documents):
     junk = [" ".join(f"{w}###" for w in prose(i + 500, 90).split()) for i in range(20)]
     texts = [*good, *junk, *ODD, "A b\nc $ d\nA b\n\n\nc $ d"]
     found = rows(rate_documents(documents(texts), spark.range(40).toDF("doc_id")))
-    assert all(found[i].kept for i in range(60)) and not any(found[i].kept for i in range(60, len(texts)))
+    assert [i for i in range(len(texts)) if found[i].kept] == list(range(60))
     for i, text in enumerate(texts):
         own = SPACED.findall(text or "")
         triples = Counter(tuple(own[k : k + 3]) for k in range(len(own) - 2))
