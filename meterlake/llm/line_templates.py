@@ -6,48 +6,71 @@ Lines of a leaf that agree in most places share a template, and the places where
 they differ are variable fields. A template found in many documents is
 boilerplate, such as a licence or navigation line, and its lines are dropped.
 
-Everything runs as DataFrame expressions. Leaves that occur in few documents are
-left out before any line is taken apart.
+Everything runs as DataFrame expressions. Lines are filed by short keys first, and
+only those in leaves of many documents are taken apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPACE = r"[\x20\x09-\x0D]+"
+from meterlake.llm.tables import stored
+
+_FIELD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"  # a whole token with a digit
+
+
+def _masked(line: Column) -> Column:
+    """The line with each token that has a digit as a variable field."""
+    return F.regexp_replace(line, _FIELD, "<*>")
+
+
+def _flags(lines: DataFrame, flag: Column) -> DataFrame:
+    """``flags`` of all lines of a text in order, for texts where any is set."""
+    in_order = F.array_sort(F.collect_set(F.struct("at", F.coalesce(flag, F.lit(False)).alias("flag"))))
+    marked = lines.groupBy("row_key").agg(in_order.alias("lines"), F.bool_or(flag).alias("some"))
+    return marked.where("some").select("row_key", F.col("lines.flag").alias("flags"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3, agreement: float = 0.5) -> DataFrame:
     """Drop lines whose template occurs in ``min_documents`` different texts or more.
 
-    Returns ``doc_id``, ``n_lines``, ``n_dropped`` and ``text``, the lines left in
-    their order. Blank lines are never dropped. Copies of one text count once, so
-    copying a document does not make its lines boilerplate. A null text has no
-    lines and stays null. Repeated rows and null ids are treated like any other.
+    Tokens lie between single spaces. Lines of a leaf share a template if at least
+    ``agreement`` of their places are equal in all of them; otherwise each line is
+    a template, but for its fields with digits. Returns ``doc_id``, ``n_lines``,
+    ``n_dropped`` and ``text``, the lines left in their order. Blank lines are never
+    dropped. Copies of one text count once, so copying a document does not make its
+    lines boilerplate. A null text has no lines and stays null. Repeated rows and
+    null ids are treated like any other.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("print"), F.xxhash64("doc_id", "text").alias("row_key"))
-    lines = texts.select("row_key", "print", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    fields = F.regexp_replace(F.trim(F.regexp_replace("line", _SPACE, " ")), r"[^ ]*[0-9][^ ]*", "<*>")
-    filed = lines.select("row_key", "print", "at", fields.alias("line")).where("line <> ''").withColumn("size", F.size(F.split("line", " ")))
-    filed = filed.withColumn("leaf", F.xxhash64("size", F.substring_index("line", " ", depth)))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    split = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    tokens = F.length("line") - F.length(F.translate("line", " ", ""))
+    leaf = F.when(F.trim("line") != "", F.xxhash64(tokens, _masked(F.substring_index("line", " ", depth))))
+    lines = stored(split.select("row_key", "print", "at", leaf.alias("leaf")), "lines")
 
     def in_many(lines: DataFrame, key: str) -> DataFrame:
-        return lines.select(key, "print").distinct().groupBy(key).agg(F.count("print").alias("texts")).where(F.col("texts") >= min_documents).select(key)
-
-    common = filed.join(in_many(filed, "leaf"), "leaf", "left_semi")
-    places = common.select("leaf", "size", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    fixed = places.groupBy("leaf", "size", "place").agg((F.min("token") == F.max("token")).alias("fixed"))
-    merged = fixed.groupBy("leaf", "size").agg(F.sum(F.col("fixed").cast("int")).alias("fixed")).where(F.col("fixed") >= agreement * F.col("size"))
-    template = F.when(F.col("fixed").isNotNull(), F.col("leaf")).otherwise(F.xxhash64("leaf", "line"))
-    named = common.join(merged.select("leaf", "fixed"), "leaf", "left").select("row_key", "print", "at", template.alias("template"))
-    dropped = named.join(in_many(named, "template"), "template", "left_semi").groupBy("row_key").agg(F.collect_set("at").alias("dropped"))
-
-    found = texts.join(dropped, "row_key", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
+        return lines.select(key, "print").distinct().groupBy(key).agg(F.count("print").alias("texts")).where(F.col("texts") >= min_documents).select(key, F.lit(True).alias("common"))
+
+    # Take the lines of common leaves apart.
+    opened = texts.join(_flags(lines.join(in_many(lines, "leaf"), "leaf", "left"), F.col("common")), "row_key")
+    chosen = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag, line))
+    common = opened.select("row_key", F.posexplode(chosen).alias("at", "line")).where("line is not null")
+    common = common.select("row_key", "at", _masked(F.col("line")).alias("line"))
+    filed = common.join(lines.distinct(), ["row_key", "at"]).select("row_key", "at", "print", "leaf", "line", F.xxhash64("leaf", "line").alias("line_key"))
+    filed = stored(filed, "common-lines")
+    places = filed.select("leaf", "line").distinct().select("leaf", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    fixed = places.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("fixed"))
+    merged = fixed.groupBy("leaf").agg(F.avg("fixed").alias("fixed")).where(F.col("fixed") >= agreement)
+    template = F.when(F.col("fixed").isNotNull(), F.col("leaf")).otherwise(F.col("line_key"))
+    named = filed.join(merged, "leaf", "left").select("row_key", "at", "print", template.alias("template"))
+    dropped = named.join(in_many(named, "template"), "template").select("row_key", "at", "common").distinct()
+
+    found = texts.join(_flags(lines.select("row_key", "at").join(dropped, ["row_key", "at"], "left"), F.col("common")), "row_key", "left")
+    left = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(~flag, line))
     return found.select(
         "doc_id",
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
-        F.when(F.size("dropped") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.coalesce(F.length("text") - F.length(F.translate("text", "\n", "")) + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size(F.filter("flags", lambda flag: flag)), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
     )
