@@ -48,7 +48,7 @@ def glob_to_regex(glob: str) -> str:
             out.append("[" + ("^" if negate else "") + chars + "]")
         else:
             out.append(re.escape(c))
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"\z"
 
 
 def file_name(path: Column | str) -> Column:

@@ -44,9 +44,9 @@ def timestamp_value(text: Column) -> Column:
     zone is given) and cast, so zoneless text is UTC whatever the session zone.
     """
     date = F.substring(text, 1, 10)
-    rest = F.substring(text, 11, 1 << 20)
+    rest = F.substr(text, F.lit(11))
     has_time = F.substring(rest, 1, 1).isin("T", " ")
-    body = F.when(has_time, F.concat(date, F.lit(" "), F.substring(rest, 2, 1 << 20))).otherwise(
+    body = F.when(has_time, F.concat(date, F.lit(" "), F.substr(rest, F.lit(2)))).otherwise(
         F.concat(date, F.lit(" 00:00:00"), rest)
     )
     has_zone = rest.contains("+") | rest.contains("-") | rest.endswith("Z") | rest.endswith("UTC")

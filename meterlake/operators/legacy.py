@@ -21,8 +21,13 @@ BAD_JSON = "bad json"
 
 
 def json_object_ok(text: Column) -> Column:
-    """True when ``text`` is one valid JSON object."""
-    return F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one valid JSON object; keys may repeat.
+
+    The parser ignores what follows a value, so the text is also parsed as the
+    only element of a list and as the only field of an object.
+    """
+    alone = [F.concat(F.lit(before), text, F.lit(after)) for before, after in (("[", "]"), ('{"w":', "}"))]
+    return F.try_parse_json(alone[0]).isNotNull() & F.try_parse_json(alone[1]).isNotNull() & F.json_object_keys(text).isNotNull()
 
 
 def _checked(legacy: DataFrame) -> DataFrame:

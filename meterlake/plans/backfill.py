@@ -14,16 +14,14 @@ from meterlake.session import scratch_dir
 def backfill_legacy(store: FactStore, legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append upgraded legacy rows that the table does not hold yet; returns (added, rejects).
 
-    Rows keep the batch ids the upgrade gives them. Only appends happen, so no
-    existing batch loses a row, and a second run adds nothing: the rows already
-    present in the same batches are subtracted as a multiset first. That
-    comparison reads only the batches the legacy rows belong to.
+    A legacy row gets a negative id made of its layout's year and its old id, so
+    ids stay unique and the table itself tells which legacy rows it holds. A
+    second run adds nothing, and a legacy row that equals another fact is kept.
+    Only appends happen, so no existing batch loses a row.
     """
-    upgraded = upgrade_legacy(legacy).select(*LOADED_FACT_COLUMNS)
-    batches = upgraded.select("batch_uuid").distinct()
-    held = store.read().select(*LOADED_FACT_COLUMNS)
-    held = held.join(batches, held["batch_uuid"].eqNullSafe(batches["batch_uuid"]), "left_semi")
-    added = upgraded.exceptAll(held)
+    old_id = -(F.col("legacy_id") * 10_000 + F.col("generation"))
+    upgraded = upgrade_legacy(legacy).select(old_id.alias("id"), *LOADED_FACT_COLUMNS)
+    added = upgraded.join(store.read().where("id < 0").select("id"), "id", "left_anti")
     staged = scratch_dir(store.spark, "backfill")
     added.write.mode("errorifexists").parquet(staged)
     store.append(store.spark.read.parquet(staged))

@@ -47,7 +47,10 @@ class SummaryStore:
         if fs.get_file_info(inner).type != pafs.FileType.Directory:
             return []
         entries = fs.get_file_info(pafs.FileSelector(inner, recursive=False))
-        return sorted(e.base_name for e in entries if e.type == pafs.FileType.Directory and e.base_name.startswith("v"))
+        names = [e.base_name for e in entries if e.type == pafs.FileType.Directory and e.base_name.startswith("v")]
+        # A version counts once its write is committed; an interrupted one is passed over.
+        done = fs.get_file_info([f"{inner}/{name}/_SUCCESS" for name in names])
+        return sorted(name for name, mark in zip(names, done, strict=True) if mark.type == pafs.FileType.File)
 
     def write(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest version of ``name``; returns its folder."""

@@ -36,7 +36,7 @@ class FactStore:
 
     def batch_counts(self, batches: DataFrame) -> DataFrame:
         """Rows held now by each batch listed in ``batches`` (column ``batch_uuid``)."""
-        held = self.read().groupBy("batch_uuid").agg(F.count(F.lit(1)).alias("rows"))
+        held = self.read().join(batches.select("batch_uuid").distinct(), "batch_uuid", "left_semi").groupBy("batch_uuid").agg(F.count(F.lit(1)).alias("rows"))
         return batches.join(held, "batch_uuid", "left").fillna({"rows": 0})
 
     # ------------------------------------------------------------------ writing
@@ -48,7 +48,7 @@ class FactStore:
 
     def create(self, facts: DataFrame) -> None:
         """Write ``facts`` as the whole table, replacing any earlier content."""
-        self._shaped(facts).write.mode("overwrite").partitionBy("batch_uuid").parquet(self.path)
+        self._shaped(facts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_uuid").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; a batch loaded twice this way holds its rows twice."""

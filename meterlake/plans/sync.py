@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.batch_ids import batch_id
-from meterlake.functions.globs import file_name
 from meterlake.operators import cleaning as C
 from meterlake.operators.ledger import changed_files
 from meterlake.plans.store import FactStore
@@ -86,9 +85,6 @@ def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str) -
             "reason",
             F.coalesce(
                 F.when(F.col("error").isNotNull(), F.lit("unreadable")),
-                # Spark's file scan skips names starting with '_' or '.'; fail them visibly
-                # instead of loading them as empty files.
-                F.when(file_name(F.col("path")).rlike("^[_.]") & (F.size("header") > 0), F.lit("hidden name")),
                 F.col("header_reason"),
                 F.when(F.col("rejected") > 0, F.lit("rejected records")),
             ),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ ENGINE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -26,37 +28,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and scratch state.
 
-    Jobs keep intermediate tables and scratch state below it, never in a
-    machine-local temporary folder.
+    It is the one the cluster names in ``spark.checkpoint.dir``. Where that is not
+    set, it lies in the warehouse folder, which the cluster shares as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session (tests, a laptop) has no shared folder to name;
-        # give it a private one and record it in the session.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="meterlake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the engine needs a shared folder for intermediate tables")
-    return root.rstrip("/")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    return re.sub(r"^file:/(?!/)", "file:///", root.rstrip("/"))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def spread(df):
-    """Spread a small input over all cores before CPU-heavy row work.
-
-    A table stored as one small file scans as a single partition; round-robin
-    repartitioning lets every core work on it. Large inputs already scan as many
-    partitions and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

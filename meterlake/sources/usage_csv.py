@@ -1,10 +1,13 @@
 """Reading usage CSV files: comma-delimited, the pipe as quote character.
 
-Files may be gzipped (by a ``.gz`` suffix) and cells may hold commas, pipes
+Files may be gzipped, whatever their name, and cells may hold commas, pipes
 (doubled inside quotes) and newlines. Spark's CSV reader binds cells by position,
 so files with the same header are scanned together and files with different
 headers never share a scan. Headers are read first, by a distributed probe that
-opens each file and parses only its first record.
+opens each file and parses only its first record. Spark passes over names that
+start with '_' or '.' and unpacks only names that end in '.gz'; files that it would
+miss or misread are copied to a plain name in the shared scratch folder and read
+there.
 
 Rows whose cell count differs from their header's are flagged by the reader and
 keep their raw text; their cells are recovered by splitting that text on commas
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import hashlib
 import io
 
 import pandas as pd
@@ -23,58 +27,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlake.session import scratch_dir
+
 HEADER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("error", T.StringType()),
+        T.StructField("copy", T.StringType()),
     ]
 )
 
 # A comma and the field after it: a pipe-quoted field (pipes doubled inside) or plain text.
 # Records are split after prefixing one comma, so every field has its own delimiter.
-_FIELD = r"(?s),(\|(?:[^|]|\|\|)*\||[^,]*)"
+_FIELD = r"(?s),(\|(?:[^|]++|\|\|)*+\||[^,]*)"
 
 
-def _open_text(location: str):
+def _open_stream(location: str, write: bool = False):
     import pyarrow.fs as pafs
 
     if "://" in location:
         fs, inner = pafs.FileSystem.from_uri(location)
     else:
         fs, inner = pafs.LocalFileSystem(), location
-    raw = fs.open_input_stream(inner, compression=None)
-    stream = gzip.GzipFile(fileobj=raw) if location.endswith(".gz") else raw
-    return io.TextIOWrapper(stream, encoding="utf-8", newline="")
-
-
-def _first_record(batches):
-    for pdf in batches:
-        out = []
-        for path, location in zip(pdf["path"], pdf["location"]):
-            try:
-                with _open_text(location) as fh:
-                    row = next(csv.reader(fh, delimiter=",", quotechar="|"), None)
-                # None: empty file (no header, no rows). []: a blank first line.
-                out.append((path, None if row is None else list(row) or [""], None))
-            except Exception as exc:  # an unreadable file fails its load, not the run
-                out.append((path, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "header", "error"])
-
-
-def probe_headers(files: DataFrame, root: str = "") -> DataFrame:
+    if write:
+        fs.create_dir(inner.rpartition("/")[0])
+        return fs.open_output_stream(inner, compression=None)
+    return fs.open_input_stream(inner, compression=None)
+
+
+def _copy(location: str, target: str) -> str:
+    with _open_stream(location) as source, _open_stream(target, write=True) as out:
+        while block := source.read(1 << 20):
+            out.write(block)
+    return target
+
+
+def _first_records(copies: str):
+    def probe(batches):
+        for pdf in batches:
+            out = []
+            for path, location in zip(pdf["path"], pdf["location"], strict=True):
+                try:
+                    with _open_stream(location) as raw:
+                        packed = raw.read(2) == b"\x1f\x8b"
+                    with _open_stream(location) as raw:
+                        text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if packed else raw, encoding="utf-8", newline="")
+                        row = next(csv.reader(text, delimiter=",", quotechar="|"), None)
+                    name, copy = location.rpartition("/")[2], None
+                    if row is not None and (name[0] in "_." or packed != name.endswith(".gz")):
+                        copy = _copy(location, f"{copies}/{hashlib.sha256(location.encode()).hexdigest()}.csv{'.gz' * packed}")
+                    # None: empty file (no header, no rows). []: a blank first line.
+                    out.append((path, None if row is None else list(row) or [""], None, copy))
+                except Exception as exc:  # an unreadable file fails its load, not the run
+                    out.append((path, None, f"{type(exc).__name__}: {exc}", None))
+            yield pd.DataFrame(out, columns=["path", "header", "error", "copy"])
+
+    return probe
+
+
+def probe_headers(files: DataFrame, root: str = "", per_task: int = 100) -> DataFrame:
     """Each file's header: its first CSV record split into names.
 
     ``header`` is [] for an empty file and [''] for a blank first line; ``error``
-    is set when the file cannot be read. Runs as a distributed job over paths and
-    reads only the first record of each file.
+    is set when the file cannot be read; ``copy`` is where Spark can read a file
+    whose own name it would pass over. A task probes about ``per_task`` files and
+    reads only the first record of each. Store the result before using it twice.
     """
     located = files.select("path", F.concat(F.lit(root), F.col("path")).alias("location"))
-    probed = located.mapInPandas(_first_record, HEADER_SCHEMA)
+    spread = located.repartition(files.count() // per_task + 1, "path")
+    probed = spread.mapInPandas(_first_records(scratch_dir(files.sparkSession, "visible-files")), HEADER_SCHEMA)
     return probed.select(
         "path",
         F.when(F.col("error").isNull(), F.coalesce("header", F.array().cast("array<string>"))).alias("header"),
         "error",
+        "copy",
     )
 
 
@@ -131,33 +158,39 @@ def read_usage_csv(spark: SparkSession, headers: DataFrame, root: str = "", blan
     read too (the parser skips blank lines, so no line is taken as a header).
     """
     groups: dict[tuple, list[str]] = {}
-    for r in headers.where(F.size("header") > 0).select("path", "header").collect():
-        groups.setdefault(tuple(r.header), []).append(r.path)
+    for r in headers.where(F.size("header") > 0).select("path", "header", "copy").collect():
+        groups.setdefault(tuple(r.header), []).append(r.copy or root + r.path)
     scans = []
     for header, paths in groups.items():
         if header == ("",):
             if blank_first_line:
-                scans.append(scan_header_group(spark, [root + p for p in paths], 1, skip_header=False))
+                scans.append(scan_header_group(spark, paths, 1, skip_header=False))
             continue
-        scans.append(scan_header_group(spark, [root + p for p in paths], len(header)))
+        scans.append(scan_header_group(spark, paths, len(header)))
     if not scans:
         return spark.createDataFrame([], "path string, cells array<string>")
     records = scans[0]
     for s in scans[1:]:
         records = records.unionByName(s)
-    return records.select(_configured_path(F.col("location"), root).alias("path"), "cells")
+    copies = headers.where("copy is not null").select(_plain(F.col("copy")).alias("copied"), F.col("path").alias("original"))
+    records = records.join(copies, _plain(F.col("location")) == F.col("copied"), "left")
+    return records.select(F.coalesce("original", _configured_path(F.col("location"), root)).alias("path"), "cells")
+
+
+def _plain(location: F.Column) -> F.Column:
+    """A file's location without the scheme of local files."""
+    return F.regexp_replace(location, r"^file:(//)?", "")
 
 
 def _configured_path(location: F.Column, root: str) -> F.Column:
     """The path as configured: the scan's file URI without scheme and mount root."""
     local = "://" not in root
-    path = F.regexp_replace(location, r"^file:(//)?", "") if local else location
+    path = _plain(location) if local else location
     if root:
-        path = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
+        path = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
     return path
 
 
-
 def number_records(records: DataFrame) -> DataFrame:
     """Add ``record_no`` (1 = first record after the header) in file order.
 
