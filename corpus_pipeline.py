@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from meterlake.llm.decontamination import find_contamination
 from meterlake.llm.mixing import mix_sources
 from meterlake.llm.near_duplicates import find_near_duplicates
-from meterlake.llm.queries import read, sized_records, word_count
+from meterlake.llm.queries import sized_records, word_count
 from meterlake.llm.shards import shard_records
-from meterlake.llm.tables import stored
+from meterlake.llm.tables import read, stored
 from meterlake.llm.toxicity import learn_toxicity, toxicity
 
 

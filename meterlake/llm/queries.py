@@ -14,14 +14,10 @@ from meterlake.llm.mixing import mix_sources
 from meterlake.llm.near_duplicates import find_near_duplicates
 from meterlake.llm.repeated_passages import remove_repeats
 from meterlake.llm.shards import shard_records
-from meterlake.llm.tables import stored
+from meterlake.llm.tables import read, stored
 from meterlake.llm.toxicity import learn_toxicity, toxicity
 
 
-def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
 def fold(parts: int) -> Column:
     """Part of the documents that a row belongs to, from its id; null ids are in part 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.session import scratch_dir
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python tasks whole texts in batches of a few megabytes, not in tens of thousands of rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``."""
+    small_batches(spark)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The lineage ends there: what follows reads the files, also after executors
     are lost. The files stay until the folder is cleaned.
     """
+    small_batches(df.sparkSession)
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 _PRIME = 0x9E3779B97F4A7C15
 _SECOND_PRIME = 0xD6E8FEB86659FD93
 
