@@ -72,7 +72,7 @@ def _solve_tilts(docs: DataFrame, stats: dict, targets: dict, lean: Column, most
     return tilts
 
 
-def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), share: float = 1.5, most: int = 2, stratum: int = 50_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), share: float = 1.5, most: int = 2, stratum: int = 5_000) -> DataFrame:
     """Add ``source_size`` and ``target`` (words, of the document's source) and ``copies``, 0 to ``most``.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words, not null); its other
