@@ -46,8 +46,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int =
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     split = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     tokens = F.length("line") - F.length(F.translate("line", " ", ""))
-    leaf = F.when(F.trim("line") != "", F.xxhash64(tokens, _masked(F.substring_index("line", " ", depth))))
-    lines = stored(split.select("row_key", "print", "at", leaf.alias("leaf")), "lines")
+    leaf = F.when(F.trim("line") != "", F.xxhash64(tokens, _masked(F.substring_index("line", " ", depth)))).alias("leaf")
+    lines = stored(split.select("row_key", "print", "at", leaf), "lines")
 
     def in_many(lines: DataFrame, key: str) -> DataFrame:
         return lines.select(key, "print").distinct().groupBy(key).agg(F.count("print").alias("texts")).where(F.col("texts") >= min_documents).select(key, F.lit(True).alias("common"))
@@ -55,10 +55,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int =
     # Take the lines of common leaves apart.
     opened = texts.join(_flags(lines.join(in_many(lines, "leaf"), "leaf", "left"), F.col("common")), "row_key")
     chosen = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag, line))
-    common = opened.select("row_key", F.posexplode(chosen).alias("at", "line")).where("line is not null")
-    common = common.select("row_key", "at", _masked(F.col("line")).alias("line"))
-    filed = common.join(lines.distinct(), ["row_key", "at"]).select("row_key", "at", "print", "leaf", "line", F.xxhash64("leaf", "line").alias("line_key"))
-    filed = stored(filed, "common-lines")
+    common = opened.select("row_key", F.xxhash64("text").alias("print"), F.posexplode(chosen).alias("at", "line")).where("line is not null")
+    common = common.select("row_key", "print", "at", leaf, _masked(F.col("line")).alias("line"))
+    filed = stored(common.withColumn("line_key", F.xxhash64("leaf", "line")), "common-lines")
     places = filed.select("leaf", "line").distinct().select("leaf", F.posexplode(F.split("line", " ")).alias("place", "token"))
     fixed = places.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("fixed"))
     merged = fixed.groupBy("leaf").agg(F.avg("fixed").alias("fixed")).where(F.col("fixed") >= agreement)
