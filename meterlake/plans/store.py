@@ -1,10 +1,11 @@
-"""The stored fact table: Parquet partitioned by ``batch_uuid``.
+"""Stored tables of replaceable batches: Parquet partitioned by ``batch_uuid``.
 
 A batch (the rows of one source file) is the unit of load, reload and delete,
 so it is the only partition column: replacing a batch rewrites one directory and
-never touches another. Replacement uses Spark's dynamic partition overwrite; a
-batch that must become empty is overwritten with no rows. All writes go through
-Spark's commit protocol, so a lost executor only retries its task.
+never touches another. Replacement uses Spark's dynamic partition overwrite. That
+leaves a batch without new rows as it was, so every replaced batch also gets one
+marker row, which readers pass over. All writes go through Spark's commit
+protocol, so a lost executor only retries its task.
 """
 
 from __future__ import annotations
@@ -13,67 +14,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.schema import FACT_SCHEMA
+from meterlake.schema import FACT_SCHEMA, QUARANTINE_SCHEMA
 from meterlake.session import configure
 
-_DATA_COLUMNS = [f.name for f in FACT_SCHEMA.fields if f.name != "batch_uuid"]
-_DATA_SCHEMA = T.StructType([f for f in FACT_SCHEMA.fields if f.name != "batch_uuid"])
 
+class BatchStore:
+    """A table at ``path``, read and written only through this class."""
 
-class FactStore:
-    """A fact table at ``path``, read and written only through this class."""
+    schema: T.StructType
+    required: str  # a column that is null in marker rows only
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
 
-    # ------------------------------------------------------------------ reading
-
     def read(self) -> DataFrame:
-        """All fact rows (``id``, the loaded columns and ``batch_uuid``)."""
-        df = self.spark.read.schema(FACT_SCHEMA).option("basePath", self.path).parquet(self.path)
-        return df.select(*[f.name for f in FACT_SCHEMA.fields])
+        """All rows."""
+        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        return df.where(F.col(self.required).isNotNull()).select(*self.schema.names)
 
     def batch_counts(self, batches: DataFrame) -> DataFrame:
         """Rows held now by each batch listed in ``batches`` (column ``batch_uuid``)."""
         held = self.read().join(batches.select("batch_uuid").distinct(), "batch_uuid", "left_semi").groupBy("batch_uuid").agg(F.count(F.lit(1)).alias("rows"))
         return batches.join(held, "batch_uuid", "left").fillna({"rows": 0})
 
-    # ------------------------------------------------------------------ writing
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    @staticmethod
-    def _shaped(rows: DataFrame) -> DataFrame:
-        cols = [F.col(c) if c in rows.columns else F.lit(None).cast(FACT_SCHEMA[c].dataType).alias(c) for c in _DATA_COLUMNS]
-        return rows.select(*cols, "batch_uuid")
+    def _write(self, rows: DataFrame, mode: str, overwrite: str = "dynamic") -> None:
+        # Few files a batch; a large batch is still written by many tasks.
+        gathered = self.spark.sql("SELECT /*+ REBALANCE(batch_uuid) */ * FROM {rows}", rows=self._shaped(rows))
+        gathered.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy("batch_uuid").parquet(self.path)
 
-    def create(self, facts: DataFrame) -> None:
-        """Write ``facts`` as the whole table, replacing any earlier content."""
-        self._shaped(facts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_uuid").parquet(self.path)
+    def create(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the whole table, replacing any earlier content."""
+        self._write(rows, "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; a batch loaded twice this way holds its rows twice."""
-        self._shaped(rows).write.mode("append").partitionBy("batch_uuid").parquet(self.path)
-
-    def replace_batches(self, rows: DataFrame, batches: list[str]) -> None:
-        """Make each listed batch hold exactly its rows in ``rows`` (possibly none)."""
-        shaped = self._shaped(rows.where(F.col("batch_uuid").isin(batches)))
-        (
-            shaped.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_uuid")
-            .parquet(self.path)
-        )
-        present = {r.batch_uuid for r in shaped.select("batch_uuid").distinct().collect()}
-        for b in sorted(set(batches) - present):
-            self._clear(b)
+        self._write(rows, "append")
+
+    def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
+        """Make each batch listed in ``batches`` hold exactly its rows in ``rows`` (possibly none)."""
+        listed = batches.select("batch_uuid").distinct()
+        new = rows.join(listed, "batch_uuid", "left_semi")
+        self._write(self._shaped(new).unionByName(self._shaped(listed)), "overwrite")
 
     def delete_batch(self, batch: str) -> int:
         """Remove one batch; returns the number of rows it held."""
         n = self.read().where(F.col("batch_uuid") == batch).count()
         if n:
-            self._clear(batch)
+            one = self.spark.createDataFrame([(batch,)], "batch_uuid string")
+            self.replace_batches(self.spark.createDataFrame([], self.schema), one)
         return n
 
-    def _clear(self, batch: str) -> None:
-        empty = self.spark.createDataFrame([], _DATA_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{self.path}/batch_uuid={batch}")
+
+class FactStore(BatchStore):
+    """The fact table."""
+
+    schema = FACT_SCHEMA
+    required = "use_timestamp"
+
+
+class Quarantine(BatchStore):
+    """Rejected records of loaded files, with their cells and the reasons, for repair."""
+
+    schema = QUARANTINE_SCHEMA
+    required = "path"

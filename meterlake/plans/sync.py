@@ -4,7 +4,8 @@ One sync run lists every feed folder, skips files whose latest successful load
 saw the same size and modification time, and reloads the rest in one Spark job:
 headers are probed, files are scanned once per distinct header, records go
 through the cleaning chain, and every good file replaces its batch. A file whose
-header fails or that has any rejected record fails alone and keeps its old batch.
+header fails or that has any rejected record fails alone and keeps its old batch;
+given a quarantine, a file's good records load and only its rejected ones go there.
 Only then is one ledger attempt per processed file appended, so a run that dies
 after writing batches is simply replayed: reloading a batch is idempotent.
 """
@@ -20,18 +21,18 @@ from pyspark.sql import functions as F
 from meterlake.functions.batch_ids import batch_id
 from meterlake.operators import cleaning as C
 from meterlake.operators.ledger import changed_files
-from meterlake.plans.store import FactStore
+from meterlake.plans.store import FactStore, Quarantine
 from meterlake.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LOADED_FACT_COLUMNS
 from meterlake.session import configure, scratch_dir
 from meterlake.sources.feeds import Feed, discover_files, picked_by_feed
-from meterlake.sources.usage_csv import probe_headers, read_usage_csv
+from meterlake.sources.usage_csv import number_records, probe_headers, read_usage_csv
 
 
 @dataclass
 class SyncResult:
     """What a sync run did: per-file outcomes and per-feed counts."""
 
-    outcomes: DataFrame  # path, feed, size, mtime, batch_uuid, status, rows_before, rows_loaded, reason
+    outcomes: DataFrame  # path, feed, size, mtime, batch_uuid, status, rows_before, rows_loaded, rows_quarantined, reason
     feeds: DataFrame  # feed, files_matched, files_processed, files_skipped, files_failed
     unmatched_feeds: list[str]
 
@@ -60,9 +61,10 @@ class Ledger:
         attempts.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.path)
 
 
-def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str) -> tuple[DataFrame, DataFrame]:
-    """Probe, scan and clean ``files`` (path, ...): (per-file outcome, accepted rows).
+def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str, set_aside: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Probe, scan and clean ``files`` (path, ...): (per-file outcome, accepted rows, rejected records).
 
+    A rejected record fails its file, unless such records are ``set_aside``.
     The cleaned records are written once to ``workdir`` so the outcome and the
     rows read the scan's result instead of scanning the files again.
     """
@@ -70,7 +72,9 @@ def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str) -
     headers = spark.read.parquet(f"{workdir}/headers")
     records = read_usage_csv(spark, headers, root)
     binding = C.file_binding(headers.where(F.col("header").isNotNull()).select("path", "header"))
-    cleaned = C.clean_bound(C.bind_records(records, binding), keep=["path"])
+    cleaned = C.clean_bound(C.bind_records(records, binding), keep=["path", "at", "cells"])
+    # Accepted records need no raw cells any more.
+    cleaned = cleaned.withColumn("cells", F.when(F.size("reasons") > 0, F.col("cells")))
     cleaned.write.mode("overwrite").parquet(f"{workdir}/cleaned")
     cleaned = spark.read.parquet(f"{workdir}/cleaned")
     per_file = cleaned.groupBy("path").agg(
@@ -86,16 +90,18 @@ def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str) -
             F.coalesce(
                 F.when(F.col("error").isNotNull(), F.lit("unreadable")),
                 F.col("header_reason"),
-                F.when(F.col("rejected") > 0, F.lit("rejected records")),
+                F.when((F.col("rejected") > 0) & F.lit(not set_aside), F.lit("rejected records")),
             ),
         )
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("int"))
         .withColumn("rows_loaded", F.when(F.col("status") == 0, F.col("accepted")).otherwise(F.lit(0)).cast("long"))
-        .select("path", "status", "rows_loaded", "reason")
+        .withColumn("rows_quarantined", F.when(F.col("status") == 0, F.col("rejected")).otherwise(F.lit(0)).cast("long"))
+        .select("path", "status", "rows_loaded", "rows_quarantined", "reason")
     )
     good = outcome.where("status = 0").select("path")
     rows = C.accepted_facts(cleaned.join(good, "path", "left_semi"))
-    return outcome, rows
+    rejects = number_records(cleaned.select("path", "at", "cells", "reasons", "batch_uuid")).where(F.size("reasons") > 0)
+    return outcome, rows, rejects
 
 
 def sync_feeds(
@@ -107,12 +113,15 @@ def sync_feeds(
     run_id: int | None = None,
     workdir: str | None = None,
     inventory: DataFrame | None = None,
+    quarantine: Quarantine | None = None,
 ) -> SyncResult:
     """Run one incremental sync of ``feeds`` into ``store``, recording attempts in ``ledger``.
 
     Files are found by listing the feed folders below ``root``, or taken from
     ``inventory`` (feed, path, size, mtime), for example a storage inventory
     report, which avoids listing millions of objects; the feed globs still apply.
+    With a ``quarantine`` rejected records don't fail their file: they go there, in
+    place of those of the file's last load.
     """
     configure(spark)
     workdir = workdir or scratch_dir(spark, "sync")
@@ -131,13 +140,14 @@ def sync_feeds(
 
     before = store.batch_counts(todo.select("batch_uuid")).withColumnRenamed("rows", "rows_before")
     before.write.mode("overwrite").parquet(f"{workdir}/before")
-    outcome, rows = load_files(spark, todo.select("path"), root, workdir)
+    outcome, rows, rejects = load_files(spark, todo.select("path"), root, workdir, set_aside=quarantine is not None)
     outcome.write.mode("overwrite").parquet(f"{workdir}/outcome")
     outcome = spark.read.parquet(f"{workdir}/outcome")
 
-    good_batches = [r.batch_uuid for r in todo.join(outcome.where("status = 0"), "path").select("batch_uuid").collect()]
-    if good_batches:
-        store.replace_batches(rows, good_batches)
+    good = todo.join(outcome.where("status = 0"), "path", "left_semi").select("batch_uuid")
+    store.replace_batches(rows, good)
+    if quarantine is not None:
+        quarantine.replace_batches(rejects, good)
 
     finished = datetime.now(timezone.utc)
     outcomes = (
@@ -148,6 +158,7 @@ def sync_feeds(
             F.coalesce("status", F.lit(1)).cast("int").alias("status"),
             F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
             F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
+            F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"),
             "reason",
         )
     )
@@ -192,7 +203,7 @@ def rebuild_facts(spark: SparkSession, feeds: list[Feed], store: FactStore, root
     configure(spark)
     workdir = workdir or scratch_dir(spark, "rebuild")
     listing, _ = discover_files(spark, feeds, root)
-    outcome, rows = load_files(spark, listing.select("path"), root, workdir)
+    outcome, rows, _ = load_files(spark, listing.select("path"), root, workdir)
     store.create(rows.select(*LOADED_FACT_COLUMNS))
     return outcome
 
@@ -218,12 +229,12 @@ def load_batch(spark: SparkSession, store: FactStore, path: str, root: str = "",
     files = spark.createDataFrame([(path,)], "path string")
     batch = files.select(batch_id("path").alias("b")).first().b
     before = store.batch_counts(spark.createDataFrame([(batch,)], "batch_uuid string")).first().rows
-    outcome, rows = load_files(spark, files, root, workdir)
+    outcome, rows, _ = load_files(spark, files, root, workdir)
     o = outcome.first()
     if o is None or o.status != 0:
         return LoadReport(batch, 1, None if o is None else o.reason, before, 0, 0)
     if reload:
-        store.replace_batches(rows, [batch])
+        store.replace_batches(rows, spark.createDataFrame([(batch,)], "batch_uuid string"))
         return LoadReport(batch, 0, None, before, before, o.rows_loaded)
     store.append(rows)
     return LoadReport(batch, 0, None, before, 0, o.rows_loaded)

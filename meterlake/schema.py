@@ -103,6 +103,17 @@ LEDGER_SCHEMA = T.StructType(
 )
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 
+# A rejected record set aside for repair; record_no counts a file's records from 1.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("batch_uuid", T.StringType()),
+    ]
+)
+
 # A configured feed: a folder, a shell glob over file names, and the load mode.
 FEED_SCHEMA = T.StructType(
     [

@@ -125,7 +125,11 @@ def split_record(raw: F.Column) -> F.Column:
 
 
 def scan_header_group(spark: SparkSession, locations: list[str], width: int, skip_header: bool = True) -> DataFrame:
-    """Scan files that share one header of ``width`` names: (location, cells)."""
+    """Scan files that share one header of ``width`` names: (location, at, cells).
+
+    ``at`` counts on by one from record to record of a file: multi-line CSV files
+    are never split, so a single task reads all of a file in order.
+    """
     schema = T.StructType(
         [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
         + [T.StructField("_corrupt_record", T.StringType())]
@@ -145,11 +149,11 @@ def scan_header_group(spark: SparkSession, locations: list[str], width: int, ski
     # Within a row of the right width an unquoted empty cell reads as NULL: it is ''.
     full = F.array(*[F.coalesce(F.col(f"c{i}"), F.lit("")) for i in range(width)])
     cells = F.when(F.col("_corrupt_record").isNull(), full).otherwise(split_record(F.col("_corrupt_record")))
-    return df.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("location"), cells.alias("cells"))
+    return df.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("location"), F.monotonically_increasing_id().alias("at"), cells.alias("cells"))
 
 
 def read_usage_csv(spark: SparkSession, headers: DataFrame, root: str = "", blank_first_line: bool = False) -> DataFrame:
-    """Records of the given files: (path, cells), bound by position within each file.
+    """Records of the given files: (path, at, cells), bound by position within each file.
 
     ``headers`` is the output of ``probe_headers``: only files with a readable,
     non-empty header are scanned, one scan per distinct header. The distinct
@@ -168,13 +172,13 @@ def read_usage_csv(spark: SparkSession, headers: DataFrame, root: str = "", blan
             continue
         scans.append(scan_header_group(spark, paths, len(header)))
     if not scans:
-        return spark.createDataFrame([], "path string, cells array<string>")
+        return spark.createDataFrame([], "path string, at long, cells array<string>")
     records = scans[0]
     for s in scans[1:]:
         records = records.unionByName(s)
     copies = headers.where("copy is not null").select(_plain(F.col("copy")).alias("copied"), F.col("path").alias("original"))
     records = records.join(copies, _plain(F.col("location")) == F.col("copied"), "left")
-    return records.select(F.coalesce("original", _configured_path(F.col("location"), root)).alias("path"), "cells")
+    return records.select(F.coalesce("original", _configured_path(F.col("location"), root)).alias("path"), "at", "cells")
 
 
 def _plain(location: F.Column) -> F.Column:
@@ -192,13 +196,9 @@ def _configured_path(location: F.Column, root: str) -> F.Column:
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Add ``record_no`` (1 = first record after the header) in file order.
+    """Replace ``at`` by ``record_no`` (1 = first record after the header), in file order.
 
-    A gzip or multi-line CSV file is never split, so its records arrive in one
-    task in file order; the scan-order id orders them within the file.
+    ``records`` holds all records of its files and is read twice, so store it first.
     """
-    from pyspark.sql import Window
-
-    ordered = records.withColumn("_scan_id", F.monotonically_increasing_id())
-    w = Window.partitionBy("path").orderBy("_scan_id")
-    return ordered.withColumn("record_no", F.row_number().over(w).cast("long")).drop("_scan_id")
+    first = records.groupBy("path").agg(F.min("at").alias("first"))
+    return records.join(first, "path").withColumn("record_no", F.col("at") - F.col("first") + 1).drop("at", "first")

@@ -12,7 +12,7 @@ from meterlake.operators.legacy import json_object_ok
 from meterlake.plans.backfill import backfill_legacy
 from meterlake.plans.export import export_csv, export_parquet
 from meterlake.plans.refresh import SummaryStore
-from meterlake.plans.store import FactStore
+from meterlake.plans.store import FactStore, Quarantine
 from meterlake.plans.sync import Ledger, load_batch, sync_feeds
 from meterlake.schema import FACT_SCHEMA
 from meterlake.sources.feeds import Feed
@@ -81,6 +81,27 @@ def test_sync_skips_what_it_loaded(spark, workdir):
     assert [r.row_count for r in ledger.read().where("status = 0").collect()] == [1, 1]
 
 
+def test_good_records_load_while_bad_ones_are_set_aside(spark, workdir):
+    store, ledger, quarantine = FactStore(spark, f"{workdir}/facts"), Ledger(spark, f"{workdir}/ledger"), Quarantine(spark, f"{workdir}/quarantine")
+    store.create(facts(spark, (1, "old", "other")))
+    feeds = [Feed("feed", "/feed/", "*.csv", True)]
+
+    def load(*lines):
+        put(f"{workdir}/in/feed", "a.csv", *lines)
+        found = sync_feeds(spark, feeds, store, ledger, root=f"{workdir}/in", quarantine=quarantine).outcomes
+        result = {r.path: (r.status, r.rows_loaded, r.rows_quarantined) for r in found.collect()}
+        return result, store.read().count(), sorted((r.path, r.record_no, r.cells, r.reasons) for r in quarantine.read().collect())
+
+    put(f"{workdir}/in/feed", "b.csv", "NAME", "x")
+    late, short = "c1,never,me,x", "c1,2022-01-02T03:04:05Z"
+    result, held, rejects = load(HEADER, ROW, late, ROW, short)
+    assert result == {"/feed/a.csv": (0, 2, 2), "/feed/b.csv": (1, 0, 0)} and held == 3
+    assert rejects == [("/feed/a.csv", 2, late.split(","), ["bad timestamp"]), ("/feed/a.csv", 4, short.split(","), ["short row"])]
+    result, held, rejects = load(HEADER, late)
+    assert result["/feed/a.csv"] == (0, 0, 1) and held == 1 and [r[1] for r in rejects] == [1]
+    assert load(HEADER, ROW, ROW)[1:] == (3, [])
+
+
 def test_create_replaces_an_older_table(spark, workdir):
     store = FactStore(spark, f"{workdir}/facts")
     store.create(facts(spark, (1, "x", "a")))
