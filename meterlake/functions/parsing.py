@@ -52,3 +52,9 @@ def timestamp_value(text: Column) -> Column:
     has_zone = rest.contains("+") | rest.contains("-") | rest.endswith("Z") | rest.endswith("UTC")
     canonical = F.when(has_zone, body).otherwise(F.concat(body, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))
+
+
+def timestamp_of_form(text: Column, pattern: str) -> Column:
+    """The instant of text written exactly in a datetime pattern such as 'yyyyMMdd', in the session zone; else NULL."""
+    instant = F.try_to_timestamp(text, F.lit(pattern))
+    return F.when(F.date_format(instant, pattern) == text, instant)

@@ -137,11 +137,13 @@ def user_or_anonymous(raw_user: Column) -> Column:
     ).otherwise(cut("use_user", raw_user))
 
 
-def reject_reasons(bound: DataFrame) -> Column:
-    """Sorted reject codes of a bound record; empty when the record is accepted."""
-    ts = F.col("raw_use_timestamp")
+def reject_reasons(instant: Column) -> Column:
+    """Sorted reject codes of a bound record; empty when the record is accepted.
+
+    ``instant`` is the value of its timestamp text, NULL if that is invalid.
+    """
     amount = F.col("raw_use_amount")
-    bad_ts = ts.isNull() | timestamp_value(ts).isNull()
+    bad_ts = instant.isNull()
     bad_amount = amount.isNotNull() & ~amount_valid(amount)
     checks = F.array_compact(
         F.array(F.when(bad_amount, F.lit(BAD_AMOUNT)), F.when(bad_ts, F.lit(BAD_TIMESTAMP)))
@@ -149,9 +151,13 @@ def reject_reasons(bound: DataFrame) -> Column:
     return F.when(F.col("short"), F.array(F.lit(SHORT_ROW))).otherwise(checks)
 
 
-def clean_bound(bound: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Fact-shaped columns and ``reasons`` for every bound record."""
+def clean_bound(bound: DataFrame, keep: list[str] | None = None, instant: Column | None = None) -> DataFrame:
+    """Fact-shaped columns and ``reasons`` for every bound record.
+
+    ``instant`` reads ``raw_use_timestamp`` in place of the usual rules.
+    """
     keep = keep or []
+    instant = timestamp_value(F.col("raw_use_timestamp")) if instant is None else instant
     text = {name: cut(name, F.col(f"raw_{name}")) for name in FACT_WIDTHS}
     extras = packed_extras(bound)
     other_json = F.coalesce(extras, F.col("raw_other_fields_json"))
@@ -161,7 +167,7 @@ def clean_bound(bound: DataFrame, keep: list[str] | None = None) -> DataFrame:
         text["used_component"].alias("used_component"),
         text["used_component_version"].alias("used_component_version"),
         text["used_resource"].alias("used_resource"),
-        timestamp_value(F.col("raw_use_timestamp")).alias("use_timestamp"),
+        instant.alias("use_timestamp"),
         text["use_client"].alias("use_client"),
         user_or_anonymous(F.col("raw_use_user")).alias("use_user"),
         F.when(amount != "", amount_value(amount)).alias("use_amount"),
@@ -169,7 +175,7 @@ def clean_bound(bound: DataFrame, keep: list[str] | None = None) -> DataFrame:
         text["usage_status"].alias("usage_status"),
         other_json.alias("other_fields_json"),
         F.col("file_batch_uuid").alias("batch_uuid"),
-        reject_reasons(bound).alias("reasons"),
+        reject_reasons(instant).alias("reasons"),
     )
 
 

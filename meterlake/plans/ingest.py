@@ -8,12 +8,18 @@ data team audits what a load would do before running it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.batch_ids import batch_id
 from meterlake.functions.parsing import amount_valid, amount_value, timestamp_value
 from meterlake.operators import cleaning as C
-from meterlake.schema import TEXT_INPUT_COLUMNS
+from meterlake.operators.steps import Step, apply_steps, keep_records, replace_cells, upper_case_names
+from meterlake.plans.store import FactStore, Quarantine
+from meterlake.schema import LOADED_FACT_COLUMNS, TEXT_INPUT_COLUMNS
+from meterlake.session import configure, scratch_dir
 from meterlake.sources.tables import read_table
 
 
@@ -96,6 +102,40 @@ def clean_usage_records(spark: SparkSession, tables: str) -> DataFrame:
     return C.accepted_facts(cleaned)
 
 
+def load_records(files: DataFrame, records: DataFrame, facts: FactStore, quarantine: Quarantine, steps: Mapping[int, Step] | None = None) -> DataFrame:
+    """Load ``records`` (path, line_no, cells) of ``files`` (path, header); returns the files that fail and why.
+
+    The user's ``steps`` run first. Each file whose header then passes replaces its
+    batch with its accepted records, and its rejected ones are set aside.
+    """
+    files, records = apply_steps(files, records.withColumn("record_no", (F.col("line_no") - 1).cast("long")), steps or {})
+    staged = scratch_dir(facts.spark, "records")
+    C.clean_bound(C.bind_records(records, C.file_binding(files)), keep=["path", "record_no", "cells"]).write.parquet(staged)
+    cleaned = facts.spark.read.parquet(staged)
+    checked = C.check_headers(files)
+    batches = checked.where("ok").select(batch_id("path").alias("batch_uuid"))
+    facts.replace_batches(C.accepted_facts(cleaned), batches)
+    quarantine.replace_batches(cleaned.where(F.size("reasons") > 0), batches)
+    return checked.where("not ok").select("path", "reason")
+
+
+# Only successful uses count, whichever way a feed says so.
+SUCCESSFUL_USES = {
+    1: upper_case_names(),
+    2: replace_cells("USAGE_STATUS", ["200", "OK"], "success"),
+    10: keep_records("USAGE_STATUS", ["success"]),
+}
+
+
+def load_with_user_steps(spark: SparkSession, tables: str, steps: Mapping[int, Step] = SUCCESSFUL_USES) -> DataFrame:
+    """The facts of all listed files, loaded into a new table after the user's ``steps``."""
+    work = scratch_dir(configure(spark), "steps")
+    facts, quarantine = FactStore(spark, f"{work}/facts"), Quarantine(spark, f"{work}/quarantine")
+    records = read_table(spark, tables, "usage_records").select("path", "line_no", "cells")
+    load_records(_files(spark, tables), records, facts, quarantine, steps).write.parquet(f"{work}/failed_files")
+    return facts.read().select(*LOADED_FACT_COLUMNS)
+
+
 def reject_report(spark: SparkSession, tables: str) -> DataFrame:
     """Failed files and rejected records per feed and reason."""
     files = _files(spark, tables)
@@ -283,6 +323,19 @@ WHERE NOT short AND ts_value IS NOT NULL
   AND (raw_use_amount IS NULL OR raw_use_amount = '' OR amount_value IS NOT NULL)
 """
 
+_STATUS_SQL = "coalesce(list_position(f.header, 'USAGE_STATUS'), 0)"
+
+LOAD_WITH_USER_STEPS_SQL = f"""
+WITH stepped_files AS (
+  SELECT path, feed, list_transform(header, lambda x: translate(x, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS header
+  FROM feed_files
+), stepped_records AS (
+  SELECT r.path, r.line_no,
+         list_transform(r.cells, lambda x, i: CASE WHEN i = {_STATUS_SQL} AND x IN ('200', 'OK') THEN 'success' ELSE x END) AS cells
+  FROM usage_records r JOIN stepped_files f ON r.path = f.path
+  WHERE {_STATUS_SQL} = 0 OR len(r.cells) < {_STATUS_SQL} OR r.cells[{_STATUS_SQL}] IN ('200', 'OK', 'success')
+), """ + CLEAN_USAGE_RECORDS_SQL.replace("WITH ", "", 1).replace("FROM feed_files", "FROM stepped_files").replace("FROM usage_records", "FROM stepped_records")
+
 REJECT_REPORT_SQL = SPLIT_REJECTS_SQL.replace(
     "SELECT path, line_no, reasons FROM reasons WHERE len(reasons) > 0",
     """, record_counts AS (SELECT path, count(*) AS n FROM usage_records GROUP BY ALL)

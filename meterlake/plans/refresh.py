@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import summaries as S
 from meterlake.operators.periods import DEFAULT_AS_OF
-from meterlake.plans.store import FactStore
 from meterlake.schema import AUTH_COMPONENTS
 from meterlake.session import configure
 
@@ -97,23 +96,24 @@ def refresh_summaries(
     return spark.createDataFrame(counts, "summary string, rows long")
 
 
-def update_monthly_summary(store: SummaryStore, facts: FactStore, outcomes: DataFrame, touched_before: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bring the stored monthly summary up to date after a sync.
+def touched_since(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first month that ``rows`` touch, per component (and ``keys``): ``used_component``, ``since``."""
+    return rows.groupBy("used_component", *keys).agg(F.date_trunc("month", F.min("use_timestamp")).alias("since"))
 
-    Only components that the reloaded batches held before or hold now are
-    recomputed (their whole history, since a late batch changes first-time and
-    returning users of later months); rows of other components are kept. Rows
-    whose group vanished disappear because affected components are replaced.
-    ``touched_before`` holds (batch_uuid, used_component) as stored before the sync.
+
+def update_monthly_summary(store: SummaryStore, facts: DataFrame, touched: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bring the stored monthly summary up to date after rows came, changed or went.
+
+    ``touched`` (``used_component``, ``since``) lists the components of those rows and
+    their first months. Each is recomputed from that month on, because a late row
+    also changes who is a first-time user later; all other rows are kept. Groups
+    that vanished go. Earlier facts of a component are read only for its users.
     """
-    reloaded = outcomes.where("status = 0").select("batch_uuid").distinct()
-    now = facts.read().join(reloaded, "batch_uuid", "left_semi").select("used_component")
-    then = touched_before.join(reloaded, "batch_uuid", "left_semi").select("used_component")
-    affected = now.unionByName(then).distinct()
+    touched = touched.groupBy("used_component").agg(F.min("since").alias("since"))
+    rows = facts.join(touched, "used_component")
+    totals = S.monthly_totals(rows.where("use_timestamp >= since"), as_of)
+    fresh = S.join_on_series(totals, S.monthly_turnover(S.user_monthly(rows, as_of)))
     old = store.read("monthly_summary")
-    fresh_facts = facts.read().join(affected, "used_component", "left_semi")
-    fresh = S.monthly_summary(fresh_facts, as_of)
-    kept = old.join(affected, "used_component", "left_anti")
-    merged = kept.unionByName(fresh.select(*old.columns))
-    store.write("monthly_summary", merged)
+    kept = old.join(touched, "used_component", "left").where("since is null or use_month < since")
+    store.write("monthly_summary", kept.select(old.columns).unionByName(fresh.select(old.columns)))
     return store.read("monthly_summary")

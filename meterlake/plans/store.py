@@ -10,7 +10,8 @@ protocol, so a lost executor only retries its task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +30,25 @@ class BatchStore:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
-        """All rows."""
-        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        """All rows; none if nothing was written yet."""
+        try:
+            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
         return df.where(F.col(self.required).isNotNull()).select(*self.schema.names)
 
     def batch_counts(self, batches: DataFrame) -> DataFrame:
         """Rows held now by each batch listed in ``batches`` (column ``batch_uuid``)."""
-        held = self.read().join(batches.select("batch_uuid").distinct(), "batch_uuid", "left_semi").groupBy("batch_uuid").agg(F.count(F.lit(1)).alias("rows"))
+        held = self.of_batches(batches).groupBy("batch_uuid").agg(F.count(F.lit(1)).alias("rows"))
         return batches.join(held, "batch_uuid", "left").fillna({"rows": 0})
 
+    def of_batches(self, batches: DataFrame) -> DataFrame:
+        """Rows of the batches listed in ``batches``; the comparison makes Spark read only their folders."""
+        listed = batches.select("batch_uuid").where("batch_uuid > ''").distinct()
+        return self.read().join(listed, "batch_uuid", "left_semi")
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema])
 
@@ -54,6 +65,14 @@ class BatchStore:
         """Add rows; a batch loaded twice this way holds its rows twice."""
         self._write(rows, "append")
 
+    def append_once(self, rows: DataFrame, key: str) -> None:
+        """Add rows, but for those whose batch already held a row of the same ``key``.
+
+        A run that died halfway can so be repeated. ``rows`` is read twice: store it first.
+        """
+        held = self.of_batches(rows).select("batch_uuid", key)
+        self.append(rows.join(held, ["batch_uuid", key], "left_anti"))
+
     def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
         """Make each batch listed in ``batches`` hold exactly its rows in ``rows`` (possibly none)."""
         listed = batches.select("batch_uuid").distinct()
@@ -69,6 +88,15 @@ class BatchStore:
         return n
 
 
+def repeatable_id(*origin: Column | str) -> Column:
+    """An id for a fact by where it comes from, the same whenever its load is repeated.
+
+    These ids lie below -2^62, apart from all others.
+    """
+    half = 1 << 62
+    return F.lit(-half) - F.xxhash64(*origin).bitwiseAND(F.lit(half - 1))
+
+
 class FactStore(BatchStore):
     """The fact table."""
 

@@ -119,7 +119,8 @@ def sync_feeds(
 
     Files are found by listing the feed folders below ``root``, or taken from
     ``inventory`` (feed, path, size, mtime), for example a storage inventory
-    report, which avoids listing millions of objects; the feed globs still apply.
+    report, which avoids listing millions of objects; the feed globs still apply,
+    and of repeated entries the latest counts.
     With a ``quarantine`` rejected records don't fail their file: they go there, in
     place of those of the file's last load.
     """
@@ -129,7 +130,8 @@ def sync_feeds(
     if inventory is None:
         listing, unmatched = discover_files(spark, feeds, root)
     else:
-        listing = inventory.select("feed", "path", "size", "mtime").where(picked_by_feed(feeds, F.col("feed"), F.col("path")))
+        latest = F.max_by(F.struct("size", "mtime"), "mtime").alias("latest")
+        listing = inventory.where(picked_by_feed(feeds, F.col("feed"), F.col("path"))).groupBy("feed", "path").agg(latest).select("feed", "path", "latest.*")
         found = {r.feed for r in listing.select("feed").distinct().collect()}
         unmatched = [f.feed for f in feeds if f.feed not in found]
     listing = listing.persist()

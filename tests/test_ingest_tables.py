@@ -26,7 +26,7 @@ def _json_normalised(df, column="other_fields_json"):
     return df
 
 
-@pytest.mark.parametrize("name", ["pack_extras", "clean_usage_records"])
+@pytest.mark.parametrize("name", ["pack_extras", "clean_usage_records", "load_with_user_steps"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_json_columns_match_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"

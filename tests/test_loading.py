@@ -7,17 +7,24 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.functions.batch_ids import batch_id
 from meterlake.functions.globs import matches_glob
 from meterlake.operators.legacy import json_object_ok
+from meterlake.operators.steps import Step, apply_steps, keep_records, replace_cells, upper_case_names
+from meterlake.operators.summaries import monthly_summary
 from meterlake.plans.backfill import backfill_legacy
 from meterlake.plans.export import export_csv, export_parquet
+from meterlake.plans.ingest import load_records
 from meterlake.plans.refresh import SummaryStore
+from meterlake.plans.replay import replay_quarantine
 from meterlake.plans.store import FactStore, Quarantine
 from meterlake.plans.sync import Ledger, load_batch, sync_feeds
 from meterlake.schema import FACT_SCHEMA
 from meterlake.sources.feeds import Feed
 from meterlake.sources.usage_csv import probe_headers, read_usage_csv
-from meterlake.streaming.rollups import read_ingested, read_rollup, run_rollup, start_ingest
+from meterlake.streaming.ingest import start_ingest, start_sync
+from meterlake.streaming.rollups import read_rollup, run_rollup
+from tests.compare import assert_same_bag
 
 HEADER = "USED_COMPONENT,USE_TIMESTAMP,USE_CLIENT,note"
 LONG = "|" + "a,||" * 4000 + "|"
@@ -151,21 +158,94 @@ def test_globs_match_whole_names(spark):
     assert [r[0] for r in names.select(matches_glob(F.col("n"), "*.csv")).collect()] == [True, False, True]
 
 
+RECORDS = "path string, line_no long, cells array<string>"
+
+
 def test_ingest_takes_files_that_come_later(spark, workdir):
     known = [("p1", HEADER.split(","))]
-    records = "path string, line_no long, cells array<string>"
+    store, quarantine = FactStore(spark, f"{workdir}/facts"), Quarantine(spark, f"{workdir}/bad")
+    summaries = SummaryStore(spark, f"{workdir}/summaries")
+    store.create(facts(spark, (1, "c1", "old"), (2, "c2", "old")))
+    summaries.write("monthly_summary", monthly_summary(store.read()))
 
-    def arrive(*rows):
-        spark.createDataFrame(list(rows), records).write.mode("append").parquet(f"{workdir}/in")
+    def arrive(*rows, state="state"):
+        spark.createDataFrame(list(rows), RECORDS).write.mode("append").parquet(f"{workdir}/in")
         files = lambda: spark.createDataFrame(known, "path string, header array<string>")
-        schema = spark.createDataFrame([], records).schema
-        start_ingest(spark, f"{workdir}/in", schema, files, f"{workdir}/out", f"{workdir}/bad", f"{workdir}/state").awaitTermination()
+        schema = spark.createDataFrame([], RECORDS).schema
+        start_ingest(spark, f"{workdir}/in", schema, files, store, quarantine, f"{workdir}/{state}", summaries).awaitTermination()
+        assert_same_bag(summaries.read("monthly_summary").toPandas(), monthly_summary(store.read()).toPandas())
 
-    arrive(("p1", 2, ROW.split(",")))
+    arrive(("p1", 2, ROW.split(",")), ("p1", 2, ROW.split(",")))
     known.append(("p2", HEADER.split(",")))
-    arrive(("p2", 2, ROW.split(",")), ("p3", 2, ROW.split(",")))
-    assert read_ingested(spark, f"{workdir}/out").count() == 2
-    assert [(r.path, r.reasons) for r in spark.read.parquet(f"{workdir}/bad").collect()] == [("p3", ["no header"])]
+    early = ROW.replace("2022", "2021").split(",")
+    arrive(("p2", 2, early), ("p3", 2, ROW.split(",")), ("p2", 3, ["short"]))
+    assert store.read().count() == 5
+    held = [(r.path, r.record_no, r.reasons) for r in quarantine.read().orderBy("path").collect()]
+    assert held == [("p2", 2, ["short row"]), ("p3", 1, ["no header"])]
+
+
+def test_rows_of_a_repeated_run_are_added_once(spark, workdir):
+    store = FactStore(spark, f"{workdir}/facts")
+    store.append_once(facts(spark, (1, "x", "a"), (1, "x", "a")), "id")
+    store.append_once(facts(spark, (1, "x", "a"), (2, "x", "a"), (1, "x", "b")), "id")
+    assert sorted((r.id, r.batch_uuid) for r in store.read().collect()) == [(1, "a"), (1, "a"), (1, "b"), (2, "a")]
+
+
+def test_only_folders_of_listed_batches_are_read(spark, workdir):
+    store = FactStore(spark, f"{workdir}/facts")
+    store.create(facts(spark, (1, "x", "a"), (2, "x", "b")))
+    spark.createDataFrame([("a",)], "batch_uuid string").write.parquet(f"{workdir}/batches")
+    found = store.of_batches(spark.read.parquet(f"{workdir}/batches"))
+    assert "dynamicpruning" in found._jdf.queryExecution().toString().lower()
+    assert [r.id for r in found.collect()] == [1]
+
+
+def test_announced_files_are_loaded(spark, workdir):
+    store, ledger = FactStore(spark, f"{workdir}/facts"), Ledger(spark, f"{workdir}/ledger")
+    store.create(facts(spark, (1, "old", "other")))
+    announced = "feed string, path string, size long, mtime timestamp"
+
+    def announce(name, *lines, hour=0):
+        put(f"{workdir}/root/feed", name, *lines)
+        row = ("feed", f"/feed/{name}", len(lines), datetime(2022, 1, 1, hour))
+        spark.createDataFrame([row, row], announced).write.mode("append").parquet(f"{workdir}/in")
+        schema = spark.createDataFrame([], announced).schema
+        start_sync(spark, f"{workdir}/in", schema, [Feed("feed", "/feed/", "*.csv", True)], store, ledger, f"{workdir}/state", f"{workdir}/root").awaitTermination()
+        return store.read().count()
+
+    assert announce("a.csv", HEADER, ROW, ROW) == 3
+    assert announce("a.csv", HEADER, ROW, ROW) == 3
+    assert announce("b.csv", HEADER, "c1,never,me,x") == 3
+    assert announce("c.txt", HEADER, ROW) == 3
+    assert announce("a.csv", HEADER, ROW, hour=1) == 2
+    assert sorted((r.path, r.status) for r in ledger.read().collect()) == [("/feed/a.csv", 0), ("/feed/a.csv", 0), ("/feed/b.csv", 1)]
+
+
+def test_replay_loads_what_a_feed_format_explains(spark, workdir):
+    store, quarantine = FactStore(spark, f"{workdir}/facts"), Quarantine(spark, f"{workdir}/bad")
+    header = ["USED_COMPONENT", "USE_TIMESTAMP", "USE_CLIENT", "USE_AMOUNT"]
+    files = spark.createDataFrame([("p1", "f", header), ("p2", "g", header)], "path string, feed string, header array<string>")
+    times = ["2022-01-02", "20220102", "20220230", "20220102 ", "120220102", "1/2/2022 03:04", "01/02/2022 03:04", "01/02/2022 24:00"]
+    rows = [("p1", i, ["c", t, "me", "1"]) for i, t in enumerate(times, 2)]
+    rows += [("p1", 20, ["c", "20220102", "me", "x"]), ("p1", 21, ["c", "20220102"]), ("p2", 2, ["c", "20220102", "me", ""])]
+    failed = load_records(files, spark.createDataFrame(rows, RECORDS), store, quarantine)
+    assert failed.count() == 0 and store.read().count() == 1 and quarantine.read().count() == 10
+    assert replay_quarantine(store, quarantine, files, {}).where("loaded").count() == 0
+    formats = {"f": ["yyyyMMdd", "MM/dd/yyyy HH:mm"]}
+    found = {(r.path, r.record_no): (r.use_timestamp, r.reasons) for r in replay_quarantine(store, quarantine, files, formats).collect()}
+    assert {k for k, (_, reasons) in found.items() if not reasons} == {("p1", 2), ("p1", 7)}
+    assert found["p1", 19][1] == ["bad amount"] and found["p1", 20][1] == ["short row"]
+    assert store.read().count() == 3 and quarantine.read().count() == 8
+    assert replay_quarantine(store, quarantine, files, formats).where("loaded").count() == 0 and store.read().count() == 3
+
+
+def test_steps_run_in_numeric_order_and_see_the_batch(spark):
+    files = spark.createDataFrame([("p", ["a"])], "path string, header array<string>")
+    records = spark.createDataFrame([("p", 2, ["x"]), ("p", 3, ["y"]), ("p", 4, [])], RECORDS)
+    steps = {10: keep_records("A", ["z"]), 2: replace_cells("A", ["x"], "z"), 1: upper_case_names(), 11: Step(header=lambda names, batch: F.concat(names, F.array(batch)))}
+    files, records = apply_steps(files, records, steps)
+    assert files.first().header == ["A", files.select(batch_id("path")).first()[0]]
+    assert sorted(r.cells for r in records.collect()) == [[], ["z"]]
 
 
 def test_new_checkpoint_adds_to_an_older_output(spark, workdir):
