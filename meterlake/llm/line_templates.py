@@ -2,9 +2,9 @@
 
 Lines are filed in a tree of fixed depth: first by their number of tokens, then
 by their leading tokens, where tokens with digits count as one variable field.
-Lines of a leaf that agree in most places share a template, and the places where
-they differ are variable fields. A template found in many documents is
-boilerplate, such as a licence or navigation line, and its lines are dropped.
+Lines of a leaf that agree in most of the places after these share a template, and
+the places where they differ are variable fields. A template found in many documents
+is boilerplate, such as a licence or navigation line, and its lines are dropped.
 
 Everything runs as DataFrame expressions. Lines are filed by short keys first, and
 only those in leaves of many documents are taken apart.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.tables import stored
 
 _FIELD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"  # a whole token with a digit
+_LETTER = r"\p{L}"
 
 
 def _masked(line: Column) -> Column:
@@ -25,6 +26,11 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(line, _FIELD, "<*>")
 
 
+def _pattern(line: Column) -> Column:
+    """The masked line; without a word outside the fields, as in rows of numbers, the line itself."""
+    return F.when(_masked(line).rlike(_LETTER), _masked(line)).otherwise(line)
+
+
 def _flags(lines: DataFrame, flag: Column) -> DataFrame:
     """``flags`` of all lines of a text in order, for texts where any is set."""
     in_order = F.array_sort(F.collect_set(F.struct("at", F.coalesce(flag, F.lit(False)).alias("flag"))))
@@ -36,8 +42,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int =
     """Drop lines whose template occurs in ``min_documents`` different texts or more.
 
     Tokens lie between single spaces. Lines of a leaf share a template if at least
-    ``agreement`` of their places are equal in all of them; otherwise each line is
-    a template, but for its fields with digits. Returns ``doc_id``, ``n_lines``,
+    ``agreement`` of the places after the ``depth`` leading ones are equal in all of
+    them, one of these with a word; otherwise each line is a template, but for its
+    fields with digits. A line without words recurs only as it stands. Returns ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``text``, the lines left in their order. Blank lines are never
     dropped. Copies of one text count once, so copying a document does not make its
     lines boilerplate. A null text has no lines and stays null. Repeated rows and
@@ -56,11 +63,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int =
     opened = texts.join(_flags(lines.join(in_many(lines, "leaf"), "leaf", "left"), F.col("common")), "row_key")
     chosen = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag, line))
     common = opened.select("row_key", F.xxhash64("text").alias("print"), F.posexplode(chosen).alias("at", "line")).where("line is not null")
-    common = common.select("row_key", "print", "at", leaf, _masked(F.col("line")).alias("line"))
+    common = common.select("row_key", "print", "at", leaf, _pattern(F.col("line")).alias("line"))
     filed = stored(common.withColumn("line_key", F.xxhash64("leaf", "line")), "common-lines")
-    places = filed.select("leaf", "line").distinct().select("leaf", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    fixed = places.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("fixed"))
-    merged = fixed.groupBy("leaf").agg(F.avg("fixed").alias("fixed")).where(F.col("fixed") >= agreement)
+    places = filed.select("leaf", "line").distinct().select("leaf", F.posexplode(F.split("line", " ")).alias("place", "token")).where(F.col("place") >= depth)
+    fixed = places.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).alias("fixed"), F.max("token").rlike(_LETTER).alias("word"))
+    merged = fixed.groupBy("leaf").agg(F.avg(F.col("fixed").cast("int")).alias("fixed"), F.bool_or(F.expr("fixed and word")).alias("word")).where(F.col("word") & (F.col("fixed") >= agreement))
     template = F.when(F.col("fixed").isNotNull(), F.col("leaf")).otherwise(F.col("line_key"))
     named = filed.join(merged, "leaf", "left").select("row_key", "at", "print", template.alias("template"))
     dropped = named.join(in_many(named, "template"), "template").select("row_key", "at", "common").distinct()

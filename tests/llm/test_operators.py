@@ -189,6 +189,13 @@ def test_recurring_templates_are_dropped(documents):
     assert found[45].text is None and found[46].text == ""
 
 
+def test_lines_that_only_start_alike_are_kept(documents):
+    # Sentences and table rows made up for the test.
+    texts = [f"I think that {prose(i, 1 + i % 3)}\n{i} {i * 7} {i}.5\n{1900 + i}\n0 0 0" for i in range(45)]
+    found = rows(drop_recurring_lines(documents(texts)))
+    assert all(found[i].text == text.removesuffix("\n0 0 0") for i, text in enumerate(texts))
+
+
 def test_toxicity_from_positive_and_unlabelled_texts(spark, documents):
     rude = ["grumblefoot", "snotwit", "mudbrain"]  # made-up insults
     texts = [prose(i, 60) + (" " + rude[i % 3] + " " + rude[i % 2] if i % 5 == 0 else "") for i in range(1000)]
