@@ -196,6 +196,16 @@ def test_lines_that_only_start_alike_are_kept(documents):
     assert all(found[i].text == text.removesuffix("\n0 0 0") for i, text in enumerate(texts))
 
 
+def test_templates_with_variable_words_are_found_among_other_lines(documents):
+    # Notices and other lines made up for the test.
+    notices = [f"This file is part of {prose(i, 1)} and comes without warranty" for i in range(15)]
+    credits = [f"This file is kept by {prose(i + 50, 1)} for all our readers" for i in range(15)]
+    others = [f"This file is {prose(i + 100, 7)}" for i in range(15)]
+    phrases = [f"I think that {('it', 'the', 'she')[i % 3]} {prose(i + 200, 1)} {('is', 'was', 'of', 'to')[i % 4]} {prose(i + 300, 1)}" for i in range(240)]
+    found = rows(drop_recurring_lines(documents([*notices, *credits, *others, *phrases])))
+    assert {i for i in found if found[i].n_dropped} == set(range(30))
+
+
 def test_toxicity_from_positive_and_unlabelled_texts(spark, documents):
     rude = ["grumblefoot", "snotwit", "mudbrain"]  # made-up insults
     texts = [prose(i, 60) + (" " + rude[i % 3] + " " + rude[i % 2] if i % 5 == 0 else "") for i in range(1000)]
