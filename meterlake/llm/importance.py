@@ -43,35 +43,34 @@ def _gram_buckets(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Count each bucket's n-grams over all documents and over those whose id is in ``trusted`` (small, with unique ids)."""
+    """Count each bucket's n-grams over all documents and over those whose id is in ``trusted`` (unique ids)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for piece in text_pieces(batches):
             code, offsets = _gram_buckets(piece)
-            raw += np.bincount(code, minlength=BUCKETS)
-            chosen = piece.rows.column("trusted").fill_null(False).to_numpy(zero_copy_only=False)
-            good += np.bincount(code[np.repeat(chosen, np.diff(offsets))], minlength=BUCKETS)
-        used = np.flatnonzero(raw)
+            chosen = np.repeat(piece.rows.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
+            raw += np.bincount(code[~chosen], minlength=BUCKETS)
+            good += np.bincount(code[chosen], minlength=BUCKETS)
+        used = np.flatnonzero(raw + good)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(good[used])], ["bucket", "raw", "trusted"])
 
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left")
-    return marked.select("text", "trusted").mapInArrow(count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
+    # Trusted documents come a second time, so only they depend on the join.
+    chosen = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id").select("text", F.lit(True).alias("trusted"))
+    return docs.select("text", F.lit(False).alias("trusted")).union(chosen).mapInArrow(count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
 
 
-def rate_documents(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, threshold: float = -0.05) -> DataFrame:
+def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05) -> DataFrame:
     """Text counts, the ratio, and whether each document is kept.
 
-    ``trusted`` names good documents by ``doc_id``; the trusted domain is learnt
-    from at most ``max_trusted`` of them, picked by a hash of the id. The raw
-    domain is counted over all documents. Null and empty texts have no words,
+    ``trusted`` names good documents by ``doc_id``; the trusted domain is counted
+    over all of them, the raw domain over all documents. Null and empty texts have no words,
     ratio 0 and fail; a document also fails with under 50 words or with more than
     half its words in repeated three-word windows. If no document is trusted, all
     ratios are 0 and the threshold decides alike for all.
     """
-    sample = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     weights = np.zeros(BUCKETS)
-    counts = gram_counts(docs, sample).toPandas()  # one row a bucket at most
+    counts = gram_counts(docs, trusted.select("doc_id").distinct()).toPandas()  # one row a bucket at most
     if good := counts["trusted"].sum():
         raw = counts["raw"] / counts["raw"].sum()
         weights[counts["bucket"]] = np.log((counts["trusted"] + _PRIOR * raw) / (good + _PRIOR) / raw)

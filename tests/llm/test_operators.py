@@ -181,6 +181,12 @@ def test_mix_meets_targets(documents):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_quality_rules_learn_from_all_trusted_documents(spark):
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    ratios = rate_documents(docs, docs).agg(F.max(F.abs("ratio"))).first()
+    assert ratios[0] < 1e-9, "both domains are the same"
+
+
 def test_recurring_templates_are_dropped(documents):
     texts = [f"{prose(i, 12)}\nPrinted on {i} May by the office\n{prose(i + 90, 3)}" for i in range(12)]
     found = rows(drop_recurring_lines(documents([*texts, *[texts[0]] * 3, *["same line here\nagain"] * 30, *ODD])))
