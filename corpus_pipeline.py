@@ -16,7 +16,7 @@ from meterlake.llm.near_duplicates import find_near_duplicates
 from meterlake.llm.queries import sized_records, word_count
 from meterlake.llm.shards import shard_records
 from meterlake.llm.tables import read, stored
-from meterlake.llm.toxicity import learn_toxicity, toxicity
+from meterlake.llm.toxicity import TOXIC, learn_toxicity, toxicity
 
 
 def _whole() -> Column:
@@ -25,9 +25,9 @@ def _whole() -> Column:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that count as toxic; those without text stay, whatever the score of no words."""
     model = learn_toxicity(docs, read(spark, folder, "labels"))
-    return docs.where(toxicity(model, F.col("text")) < 0.5)
+    return docs.where((F.coalesce("text", F.lit("")) == "") | (toxicity(model, F.col("text")) < TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

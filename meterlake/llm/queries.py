@@ -15,7 +15,7 @@ from meterlake.llm.near_duplicates import find_near_duplicates
 from meterlake.llm.repeated_passages import remove_repeats
 from meterlake.llm.shards import shard_records
 from meterlake.llm.tables import read, stored
-from meterlake.llm.toxicity import learn_toxicity, toxicity
+from meterlake.llm.toxicity import TOXIC, learn_toxicity, toxicity
 
 
 def fold(parts: int) -> Column:
@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = learn_toxicity(docs.where(fold(4) != 2), read(spark, folder, "labels").where(fold(4) != 2))
     scores = docs.select("doc_id", toxicity(model, F.col("text")).alias("score"))
-    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from meterlake.llm.words import ALPHANUMERIC, LOWER, Texts, Words, find_words, m
 
 STEM_BYTES = 6
 STEM_SHARE = 150
+TOXIC = 0.3  # score from which a document counts as toxic
 
 
 class WordModel(NamedTuple):
