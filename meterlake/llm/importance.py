@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.membership import is_likely
 from meterlake.llm.words import NOT_SPACE, Texts, covered, find_words, per_text, same_before, span_fingerprints, text_pieces, windows, word_fingerprints
 
 SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, ratio double, kept boolean"
@@ -36,7 +37,8 @@ def _gram_buckets(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
     code = (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
     inside = np.ones(len(code) + _GRAM, bool)
     for i in range(1, _GRAM):  # n-grams that reach into the next text
-        inside[np.maximum(piece.offsets[1:] - i, 0)] = False
+        last = piece.offsets[1:] - i
+        inside[last[last >= 0]] = False
     inside = inside[: len(code)]
     kept = np.concatenate(([0], np.cumsum(inside)))
     return code[inside], kept[np.minimum(piece.offsets, len(code))]
@@ -55,8 +57,10 @@ def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         used = np.flatnonzero(raw + good)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(good[used])], ["bucket", "raw", "trusted"])
 
-    # Trusted documents come a second time, so only they depend on the join.
-    chosen = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id").select("text", F.lit(True).alias("trusted"))
+    # Trusted documents come a second time, and only they are shuffled, whatever their number.
+    ids = trusted.select("doc_id")
+    likely = docs.select("doc_id", "text").where(is_likely(ids.toDF("node"), F.col("doc_id")))
+    chosen = likely.join(ids.hint("shuffle_hash"), "doc_id").select("text", F.lit(True).alias("trusted"))
     return docs.select("text", F.lit(False).alias("trusted")).union(chosen).mapInArrow(count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
 
 

@@ -26,10 +26,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
+from meterlake.llm.membership import is_likely
 from meterlake.llm.tables import stored
 from meterlake.llm.words import LOWER, NOT_SPACE, find_words, mix, per_text, span_fingerprints, text_pieces, windows, word_fingerprints
 
@@ -188,25 +189,6 @@ def links_in_groups(members: DataFrame, block: int, links: Callable) -> DataFram
     return placed.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long")
 
 
-def _is_likely(nodes: DataFrame, column: Column, bits: int = 1 << 25) -> Column:
-    """Whether ``column`` is one of ``nodes``: always true for those and seldom for others.
-
-    The table of bits has a fixed size. Where it fills up, more rows pass.
-    """
-    place = F.pmod(F.xxhash64("node"), F.lit(bits))
-    words = nodes.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(node), {bits}L) % 64 as int))").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(bits >> 6, np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-
-    @F.arrow_udf("boolean")
-    def listed(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((table[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return listed(F.pmod(F.xxhash64(column), F.lit(bits)))
-
-
 def find_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -243,7 +225,7 @@ def find_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bl
             yield pa.RecordBatch.from_arrays([*piece.rows.columns[:3], _lists(*_shingles(piece, length))], ["group", "size", "node", "values"])
 
     # Most texts are in no cluster; leave them out before the shuffle.
-    compared = docs.where(_is_likely(clusters, F.col("doc_id").cast("long"))).select(F.col("doc_id").alias("node"), "text")
+    compared = docs.where(is_likely(clusters, F.col("doc_id").cast("long"))).select(F.col("doc_id").alias("node"), "text")
     texts = clusters.join(sizes, "group").join(compared, "node").select("group", "size", "node", "text")
     sets = texts.mapInArrow(full_sets, "group long, size long, node long, values array<long>").where("size(values) > 0")
     linked = connected_components(links_in_groups(sets, block, lambda values, starts: _exact_links(values, starts, percent)))

@@ -78,6 +78,26 @@ def test_quality_rules_count_and_tell_domains_apart(spark, documents):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected, text
 
 
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_each_ratio_depends_on_its_own_text(documents, spark, parts):
+    texts = [None, "", prose(1, 70), "", None, "ab", "c", prose(2, 80), *[prose(i, 60 + i) for i in range(3, 40)], "é", "", None]
+    trusted = range(2, 20)
+    found = rows(rate_documents(documents(texts).repartition(parts), spark.createDataFrame([(i,) for i in [*trusted, 2]], "doc_id long")))
+
+    def grams(text):
+        data = (text or "").encode()
+        return [(int.from_bytes(data[k : k + 3], "little") * 0x9E3779B1 % 2**32) >> 16 for k in range(len(data) - 2)]
+
+    raw, good = Counter(g for t in texts for g in grams(t)), Counter(g for i in trusted for g in grams(texts[i]))
+    share = {g: n / raw.total() for g, n in raw.items()}
+    weight = {g: np.log((good[g] + 1000 * p) / (good.total() + 1000) / p) for g, p in share.items()}
+    for i, text in enumerate(texts):
+        own = [weight[g] for g in grams(text)]
+        ratio = sum(own) / len(own) if own else 0
+        assert found[i].ratio == pytest.approx(ratio, abs=1e-9), text
+        assert found[i].kept == (len((text or "").split()) >= 50 and ratio >= -0.05)
+
+
 def test_languages_of_held_out_documents(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
