@@ -11,26 +11,29 @@ contiguous in that order, so each batch receives a contiguous range.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.session import checkpoint_root
 
 
-def assign_ids(facts: DataFrame, start: int = 1, order: tuple[str, ...] = ("batch_uuid", "id"), partitions: int | None = None) -> DataFrame:
-    """Add ``new_id``: the integers start .. start + N - 1, each used once."""
+def assign_ids(facts: DataFrame, start: int = 1, order: tuple[str, ...] = ("batch_uuid", "id"), rows_per_task: int = 4_000_000) -> DataFrame:
+    """Add ``new_id``: the integers start .. start + N - 1, each used once, in the given order.
+
+    ``facts`` is read three times (to count it, to sample the order and to sort it),
+    so store a costly one first.
+    """
     spark = facts.sparkSession
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), facts.count() // rows_per_task)
     ordered = facts.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     counts = {r.p: r.n for r in ordered.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = [], start
-    for p in range(ordered.rdd.getNumPartitions()):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.spark_partition_id() + 1)
+    offsets = [(p, before) for p, before in zip(sorted(counts), accumulate((counts[p] for p in sorted(counts)), initial=start))]
+    table = F.broadcast(spark.createDataFrame(offsets, "sorted_part int, offset long"))  # a row per partition
     # monotonically_increasing_id = (partition << 33) + position within the partition.
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return ordered.withColumn("new_id", offset + position)
+    placed = ordered.withColumns({"sorted_part": F.spark_partition_id(), "place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
+    return placed.join(table, "sorted_part").withColumn("new_id", F.col("offset") + F.col("place")).select(*facts.columns, "new_id")
