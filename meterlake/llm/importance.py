@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.membership import is_likely
+from meterlake.llm.tables import summed
 from meterlake.llm.words import NOT_SPACE, Texts, covered, find_words, per_text, same_before, span_fingerprints, text_pieces, windows, word_fingerprints
 
 SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, ratio double, kept boolean"
@@ -44,24 +45,23 @@ def _gram_buckets(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
     return code[inside], kept[np.minimum(piece.offsets, len(code))]
 
 
-def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Count each bucket's n-grams over all documents and over those whose id is in ``trusted`` (unique ids)."""
+def gram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's n-grams over all documents and over those whose id is in ``trusted`` (unique ids)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(2 * BUCKETS, np.int64)
         for piece in text_pieces(batches):
             code, offsets = _gram_buckets(piece)
             chosen = np.repeat(piece.rows.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
-            raw += np.bincount(code[~chosen], minlength=BUCKETS)
-            good += np.bincount(code[chosen], minlength=BUCKETS)
-        used = np.flatnonzero(raw + good)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(good[used])], ["bucket", "raw", "trusted"])
+            total += np.bincount(code + BUCKETS * chosen, minlength=2 * BUCKETS)
+        return total
 
     # Trusted documents come a second time, and only they are shuffled, whatever their number.
     ids = trusted.select("doc_id")
     likely = docs.select("doc_id", "text").where(is_likely(ids.toDF("node"), F.col("doc_id")))
     chosen = likely.join(ids.hint("shuffle_hash"), "doc_id").select("text", F.lit(True).alias("trusted"))
-    return docs.select("text", F.lit(False).alias("trusted")).union(chosen).mapInArrow(count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
+    total = summed(docs.select("text", F.lit(False).alias("trusted")).union(chosen), count)
+    return total[:BUCKETS], total[BUCKETS:]
 
 
 def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05) -> DataFrame:
@@ -74,10 +74,11 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05
     ratios are 0 and the threshold decides alike for all.
     """
     weights = np.zeros(BUCKETS)
-    counts = gram_counts(docs, trusted.select("doc_id").distinct()).toPandas()  # one row a bucket at most
-    if good := counts["trusted"].sum():
-        raw = counts["raw"] / counts["raw"].sum()
-        weights[counts["bucket"]] = np.log((counts["trusted"] + _PRIOR * raw) / (good + _PRIOR) / raw)
+    raw, good = gram_counts(docs, trusted.select("doc_id").distinct())
+    if good.any():
+        used = np.flatnonzero(raw)
+        share = raw[used] / raw.sum()
+        weights[used] = np.log((good[used] + _PRIOR * share) / (good.sum() + _PRIOR) / share)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.additive_quality import fit_additive, labelled_sample, score_quality, text_features
+from meterlake.llm.collocations import find_collocations
 from meterlake.llm.decontamination import find_contamination
 from meterlake.llm.importance import rate_documents
 from meterlake.llm.languages import identify_languages, learn_profiles
 from meterlake.llm.line_templates import drop_recurring_lines
 from meterlake.llm.mixing import mix_sources
 from meterlake.llm.near_duplicates import find_near_duplicates
+from meterlake.llm.packing import pack_documents
 from meterlake.llm.repeated_passages import remove_repeats
+from meterlake.llm.resampling import resample
 from meterlake.llm.shards import shard_records
 from meterlake.llm.tables import read, stored
 from meterlake.llm.toxicity import TOXIC, learn_toxicity, toxicity
@@ -94,3 +101,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
     mixed = mix_sources(stored(docs, "sizes"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are distributed like those of the benchmark items."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def ids_crc32(ids: str) -> Column:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def digest(ids: pa.Array) -> pa.Array:
+        values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+    return digest(ids)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens, and a digest of its ids.
+
+    ``tokenizers`` is a folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read(spark, folder, "documents"), vocabulary, end=1)
+    return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(read(spark, folder, "documents"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.session import scratch_dir
@@ -28,3 +32,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def summed(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], block: int = 4096) -> np.ndarray:
+    """Add up the whole-number vectors, all of one fixed length, that ``count`` makes of each task's rows.
+
+    Vectors travel in blocks, each of which is added up in one task as it arrives.
+    """
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = count(batches)
+        parts = [total[at : at + block].tolist() for at in range(0, len(total), block)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.int64()))], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+                sums[at] = sums.get(at, 0) + counts.values.to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.int64()))], ["block", "counts"])
+
+    schema = "block int, counts array<long>"
+    found = rows.mapInArrow(vectors, schema).repartition("block").mapInArrow(add, schema).collect()
+    return np.concatenate([row.counts for row in sorted(found, key=lambda row: row.block)])
