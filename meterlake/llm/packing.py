@@ -8,51 +8,70 @@ once more, longest pieces first, so few sequences stay short. No document is cut
 but for those longer than a sequence.
 
 Texts are tokenized word by word: byte-level tokenizers never join a word with the
-white space after it, so equal words give equal tokens, and a task tokenizes each
-distinct word once.
+white space or mark after it, so equal words give equal tokens, and a task tokenizes
+each distinct word once.
 """
 
 from __future__ import annotations
 
-import os
+import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from meterlake.llm.tables import stored
 from meterlake.llm.words import NOT_SPACE, Texts, Words, find_words, text_pieces, word_fingerprints
 
+# How byte-level tokenizers of this kind split a text before they join bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_PLAIN = np.zeros(256, bool)
+_PLAIN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_OTHER = ~_PLAIN
+_OTHER[0x80:] = False
+
 PIECE = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 NAMES = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
 def _spans(piece: Texts) -> Words:
-    """Cut all texts before white space: each word with the space before it, and what ends a text.
+    """Cut all texts where a token always ends: after ASCII letters and digits, and before white space.
 
     A cut after a character that might be white space beyond ASCII is left out.
     """
     data, offsets = piece.data, piece.offsets
-    ends = find_words(data, offsets, NOT_SPACE).ends
-    lead = np.concatenate((np.zeros(3, np.uint8), data))  # lead[i]: the byte three before data[i]
-    unsure = (lead[ends + 1] == 0xC2) | ((lead[ends] >= 0xE1) & (lead[ends] <= 0xE3))
-    ends = np.unique(np.concatenate((ends[~unsure], offsets[1:][np.diff(offsets) > 0])))
-    starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
+    if not len(data):
+        return Words(offsets[:0], offsets[:0], np.zeros(len(offsets), np.int64))
+    before, after = data[:-1], data[1:]
+    unsure = np.zeros(len(after), bool)
+    unsure[1:] |= before[:-1] == 0xC2
+    unsure[2:] |= (before[:-2] >= 0xE1) & (before[:-2] <= 0xE3)
+    cuts = (_PLAIN[before] & _OTHER[after]) | (NOT_SPACE[before] & ~NOT_SPACE[after] & ~unsure)
+    cuts = np.concatenate((cuts, [True]))
+    cuts[offsets[offsets > 0] - 1] = True
+    ends = np.flatnonzero(cuts) + 1
+    starts = np.concatenate(([0], ends[:-1]))
     return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
+def _tokenizer(ranks: str) -> tiktoken.Encoding:
+    with open(ranks, "rb") as lines:
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
+
+
 class WordTokens:
     """Token ids of words, tokenized when first met and kept up to a fixed number of words."""
 
-    def __init__(self, tokenizer: str, most: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.tokenizer, self.most = Tokenizer.from_file(tokenizer), most
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __init__(self, ranks: str, most: int = 500_000):
+        self.tokenizer, self.most = _tokenizer(ranks), most
         self.clear()
 
     def clear(self) -> None:
@@ -62,26 +81,31 @@ class WordTokens:
     def of(self, piece: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's start and end."""
         spans = _spans(piece)
-        keys, first, word = np.unique(word_fingerprints(piece.data, spans), return_index=True, return_inverse=True)
+        keys = word_fingerprints(piece.data, spans)
+        order = np.argsort(keys)
+        new = np.concatenate(([True], keys[order[1:]] != keys[order[:-1]]))[: len(keys)]
+        word = np.zeros(len(keys), np.int64)
+        word[order] = np.cumsum(new) - 1
+        first = order[new]
+        keys = keys[first]
         if len(self.keys) > self.most:
             self.clear()
         at = np.searchsorted(self.keys, keys)
-        new = np.append(self.keys, np.uint64(0))[at] != keys if len(self.keys) else np.ones(len(keys), bool)
-        if new.any():
-            text = piece.data.tobytes()
-            words = [text[a:b].decode() for a, b in zip(spans.starts[first[new]].tolist(), spans.ends[first[new]].tolist(), strict=True)]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            known = len(self.starts) - 1
+        unknown = np.ones(len(keys), bool)
+        unknown[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != keys[at < len(self.keys)]
+        if unknown.any():
+            text, encode = piece.data.tobytes(), self.tokenizer.encode_ordinary
+            found = [encode(text[a:b].decode()) for a, b in zip(spans.starts[first[unknown]].tolist(), spans.ends[first[unknown]].tolist(), strict=True)]
+            place = len(self.starts) - 1 + np.arange(len(found))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])))
-            self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], np.int32)))
-            self.keys, self.place = np.concatenate((self.keys, keys[new])), np.concatenate((self.place, known + np.arange(len(found))))
-            order = np.argsort(self.keys)
-            self.keys, self.place = self.keys[order], self.place[order]
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
+            self.keys, self.place = np.insert(self.keys, at[unknown], keys[unknown]), np.insert(self.place, at[unknown], place)
             at = np.searchsorted(self.keys, keys)
         place = self.place[at][word]
-        length = self.starts[place + 1] - self.starts[place]
+        starts = self.starts[place]
+        length = self.starts[place + 1] - starts
         ends = np.concatenate(([0], np.cumsum(length)))
-        return self.ids[np.repeat(self.starts[place] - ends[:-1], length) + np.arange(ends[-1])], ends[spans.offsets]
+        return self.ids[np.repeat(starts - ends[:-1], length) + np.arange(ends[-1])], ends[spans.offsets]
 
 
 class OpenSequences:
@@ -131,11 +155,11 @@ def _batch(sequences: list[tuple[int, list[tuple]]], first: int) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), tokens, pa.array(total, pa.int64()), pa.array(sequence, pa.int64()), pa.array(offset)], NAMES)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end: int, length: int = 2048, most_open: int = 256) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: str, end: int, length: int = 2048, most_open: int = 256) -> DataFrame:
     """Pack the tokens of all documents into sequences of at most ``length``.
 
-    ``tokenizer`` is the file of a byte-level tokenizer that all executors can read;
-    ``end`` is an id put after each document. Returns a row per piece of a document:
+    ``ranks`` is the file of a byte-level tokenizer (a token and its id on each line)
+    that all executors can read; ``end`` is an id put after each document. Returns a row per piece of a document:
     ``doc_id``, ``start`` (its document's ids before it), ``ids``, ``doc_tokens`` (of
     the whole document), ``sequence_id`` and ``offset`` (its place in the sequence).
     A null text counts as empty and gives ``end`` alone. Every row is packed, also
@@ -143,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, length: int = 2048
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, opened, first = WordTokens(tokenizer), OpenSequences(length, most_open), TaskContext.get().partitionId() << 32
+        words, opened, first = WordTokens(ranks), OpenSequences(length, most_open), TaskContext.get().partitionId() << 32
         for piece in text_pieces(batches):
             ids, offsets = words.of(piece)
             closed = []

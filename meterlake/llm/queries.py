@@ -124,7 +124,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
     ``tokenizers`` is a folder of vocabulary files, by default that of TOKENIZER_DIR.
     """
-    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = pack_documents(read(spark, folder, "documents"), vocabulary, end=1)
     return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

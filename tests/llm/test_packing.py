@@ -11,7 +11,7 @@ from meterlake.llm.packing import OpenSequences, pack_documents
 from meterlake.llm.queries import ids_crc32
 from tests.llm.test_operators import ODD, prose
 
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 # White space of all kinds between, before and after words, made up for the test.
 SPACES = [" ", "  ", "\t", "\n\n", "\r\n", " ", "  ", "  ", "　　 ", "\x1c ", "\x85", "", "'s ", "…  ", "é ", "語 "]
 
@@ -25,7 +25,7 @@ def spaced(seed):
 def test_packed_documents_come_back_whole(documents, parts):
     texts = [*ODD, prose(1, 3000), *[prose(i, i % 90) for i in range(300)], *[spaced(i) for i in range(150)]]
     pieces = pack_documents(documents(texts).repartition(parts), VOCABULARY, end=1, length=256).select("*", ids_crc32("ids").alias("digest")).collect()
-    tokenizer = Tokenizer.from_file(VOCABULARY)
+    tokenizer = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
     tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
