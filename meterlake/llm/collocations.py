@@ -116,20 +116,24 @@ def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            keys = np.concatenate(waiting)
+            waiting.clear()
+            keys.sort()
+            first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+            keys, counts = keys[first], np.diff(first, append=len(keys))
             part = (keys // np.uint64(width)).astype(np.int64)
             edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
             rows = [(int(part[a]), _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for a, b in zip(edges, edges[1:])]
             return pa.RecordBatch.from_pylist([dict(zip(("part", "keys", "counts"), row, strict=True)) for row in rows], dealt_schema)
 
         dealt_schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-        waiting = [np.zeros(0, np.uint64)]
+        waiting: list[np.ndarray] = []
         for piece in text_pieces(batches):
             waiting += [keys >> np.uint64(64 - bits) for _, keys in _ngrams(piece, longest)[3]]
             if sum(map(len, waiting)) > chunk:
                 yield dealt()
-                waiting = [np.zeros(0, np.uint64)]
-        yield dealt()
+        if waiting:
+            yield dealt()
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word takes two bytes at least, and begins one n-gram of each length.
