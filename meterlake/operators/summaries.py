@@ -48,9 +48,26 @@ def with_previous_period(df: DataFrame, keys: list[str], period: str, out: str)
     return df.withColumn(out, F.lag(period).over(w))
 
 
+def condensed(facts: DataFrame, *keys: str) -> DataFrame:
+    """Facts added up by day, component, user, client and units (and ``keys``), with their number in ``use_count``.
+
+    Monthly and daily summaries give the same result over these rows, which are
+    fewer and narrower than facts.
+    """
+    day = period_start("day").alias("use_timestamp")
+    return facts.groupBy("used_component", day, "use_client", "use_user", "use_amount_units", *keys).agg(
+        F.sum("use_amount").cast("double").alias("use_amount"), F.count(F.lit(1)).alias("use_count")
+    )
+
+
+def _events(rows: DataFrame) -> Column:
+    """The number of events in a group of facts or of condensed facts."""
+    return (F.sum("use_count") if "use_count" in rows.columns else F.count(F.lit(1))).alias("use_count")
+
+
 def _per_series(rows: DataFrame, grain: str, second_key: str, amount: bool, previous: bool) -> DataFrame:
     p = PERIOD_COLUMN[grain]
-    aggs = [F.count(F.lit(1)).alias("use_count")]
+    aggs = [_events(rows)]
     if amount:
         aggs.append(F.sum("use_amount").cast("double").alias("use_amount"))
     out = rows.groupBy(
@@ -64,7 +81,7 @@ def _per_series(rows: DataFrame, grain: str, second_key: str, amount: bool, prev
 def _direct_distincts(rows: DataFrame, grain: str) -> DataFrame:
     p = PERIOD_COLUMN[grain]
     return rows.groupBy("used_component", period_start(grain).alias(p), "use_amount_units").agg(
-        F.count(F.lit(1)).alias("use_count"),
+        _events(rows),
         F.count_distinct("use_user").alias("distinct_users"),
         F.count_distinct("use_client").alias("distinct_clients"),
         F.sum("use_amount").cast("double").alias("use_amount"),
@@ -104,7 +121,7 @@ def monthly_totals(facts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         .groupBy("used_component", period_start("month").alias("use_month"), "use_amount_units")
         .agg(
             F.sum("use_amount").cast("double").alias("use_amount"),
-            F.count(F.lit(1)).alias("use_count"),
+            _events(facts),
             F.count_distinct("use_client").alias("distinct_clients"),
         )
     )
