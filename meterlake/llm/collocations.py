@@ -106,7 +106,7 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.threshold]
 
 
-def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes: int = 32 << 20, chunk: int = 1 << 22) -> tuple[np.ndarray, int]:
+def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes: int = 32 << 20, chunk: int = 1 << 21) -> tuple[np.ndarray, int]:
     """A table of bits with the keys of all n-grams that occur ``threshold`` times, and few others; and the keys' width in bits."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // part_bytes + 1
@@ -115,7 +115,7 @@ def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes:
     width = -(-(1 << bits) // parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt() -> pa.RecordBatch:
+        def dealt() -> Iterator[pa.RecordBatch]:
             keys = np.concatenate(waiting)
             waiting.clear()
             keys.sort()
@@ -123,17 +123,17 @@ def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes:
             keys, counts = keys[first], np.diff(first, append=len(keys))
             part = (keys // np.uint64(width)).astype(np.int64)
             edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
-            rows = [(int(part[a]), _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for a, b in zip(edges, edges[1:])]
-            return pa.RecordBatch.from_pylist([dict(zip(("part", "keys", "counts"), row, strict=True)) for row in rows], dealt_schema)
+            for a, b in zip(edges, edges[1:]):  # one at a time: a row may have megabytes
+                row = part[a : a + 1], [_packed(np.diff(keys[a:b], prepend=np.uint64(0)))], [_packed(counts[a:b])]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, row, (pa.int32(), pa.binary(), pa.binary()))), ["part", "keys", "counts"])
 
-        dealt_schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
         waiting: list[np.ndarray] = []
         for piece in text_pieces(batches):
             waiting += [keys >> np.uint64(64 - bits) for _, keys in _ngrams(piece, longest)[3]]
             if sum(map(len, waiting)) > chunk:
-                yield dealt()
+                yield from dealt()
         if waiting:
-            yield dealt()
+            yield from dealt()
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word takes two bytes at least, and begins one n-gram of each length.
