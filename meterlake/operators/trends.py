@@ -102,3 +102,36 @@ def copied_batches(facts: DataFrame) -> DataFrame:
     same = ["rows", *prints]
     groups = batches.groupBy(*same).agg(F.min("batch_uuid").alias("first_batch"), F.count(F.lit(1)).alias("batches")).where("batches > 1")
     return batches.join(groups, same).select("batch_uuid", "first_batch", "batches", "rows")
+
+
+def top_resources(facts: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` resources used most in each component and closed month, with exact distinct users."""
+    used = facts.where(closed_months(as_of) & (F.col("used_resource") != ""))
+    keys = ["used_component", "use_month"]
+    counts = used.groupBy("used_component", period_start("month").alias("use_month"), "used_resource").agg(
+        F.count(F.lit(1)).alias("use_count"), F.count_distinct("use_user").alias("distinct_users")
+    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("use_count"), "used_resource")).cast("long")
+    return counts.withColumn("place", place).where(F.col("place") <= k).select(*keys, "place", "used_resource", "use_count", "distinct_users")
+
+
+def restated(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the monthly summary that differ between two states, with the figures of both.
+
+    A side without the row has nulls. Amounts differ if only one is null or they are
+    more than a billionth of the greater apart.
+    """
+    keys = ["used_component", "use_month", "use_amount_units"]
+    figures = [c for c in before.columns if c not in keys]
+    old = before.select(*keys, F.struct(*figures).alias("before"))
+    new = after.select(*keys, F.struct(*figures).alias("after"))
+    # Grouping takes null units for a value of their own, as the summary does.
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*keys).agg(F.first("before", True).alias("before"), F.first("after", True).alias("after"))
+    a, b = F.col("before.use_amount"), F.col("after.use_amount")
+    apart = F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b))
+    changed = ~a.eqNullSafe(b) & (a.isNull() | b.isNull() | F.isnan(a) | F.isnan(b) | apart)
+    for name in figures:
+        if name != "use_amount":
+            changed |= ~F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}"))
+    sides = [F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in figures for side in ("before", "after")]
+    return both.where(changed | F.col("before").isNull() | F.col("after").isNull()).select(*keys, *sides)

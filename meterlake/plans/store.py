@@ -10,8 +10,10 @@ protocol, so a lost executor only retries its task.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +21,16 @@ from meterlake.schema import FACT_SCHEMA, QUARANTINE_SCHEMA
 from meterlake.session import configure
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class BatchStore:
     """A table at ``path``, read and written only through this class."""
 
@@ -31,11 +43,8 @@ class BatchStore:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        df = _read(self.spark, self.path, self.schema)
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
         return df.where(F.col(self.required).isNotNull()).select(*self.schema.names)
 
@@ -97,12 +106,99 @@ def repeatable_id(*origin: Column | str) -> Column:
     return F.lit(-half) - F.xxhash64(*origin).bitwiseAND(F.lit(half - 1))
 
 
+class TimeRanges:
+    """First and last use of every batch, kept as a log of changes in a folder of its own.
+
+    A batch's range is widened before rows are added and narrowed after others
+    are gone, so at any moment it covers all of its rows, also after a crash. The log
+    counts once it holds a whole table's ranges; a missing or unfinished one rules
+    out no batch.
+    """
+
+    schema = "op long, whole boolean, fresh boolean, batch_uuid string, first timestamp, last timestamp"
+
+    def __init__(self, spark: SparkSession, path: str, longest: int = 200):
+        self.spark, self.path, self.longest = spark, path, longest
+
+    def _log(self) -> DataFrame | None:
+        return _read(self.spark, self.path, T._parse_datatype_string(self.schema))
+
+    def _write(self, ranges: DataFrame, fresh: bool, mode: str = "append") -> None:
+        now = F.lit(time.time_ns())
+        rows = ranges.select(now.alias("op"), F.lit(False).alias("whole"), F.lit(fresh).alias("fresh"), "batch_uuid", "first", "last")
+        if mode == "overwrite":
+            rows = rows.union(self.spark.range(1).select(now, F.lit(True), F.lit(True), *[F.lit(None)] * 3))
+        rows.coalesce(1).write.mode(mode).parquet(self.path)
+
+    def start(self, ranges: DataFrame) -> None:
+        """Begin the log anew with the ranges of the whole table."""
+        self._write(ranges, True, "overwrite")
+
+    def forget(self) -> None:
+        """Rule out no batch until the next start."""
+        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)
+
+    def widen(self, ranges: DataFrame) -> None:
+        self._write(ranges, False)
+
+    def narrow(self, ranges: DataFrame) -> None:
+        self._write(ranges, True)
+        if len(self._log().inputFiles()) > self.longest:
+            current = self.spark.createDataFrame(self.read().toArrow())  # a row per batch, read before its files go
+            self.start(current)
+
+    def read(self) -> DataFrame | None:
+        """``batch_uuid``, ``first`` and ``last`` of all batches with rows; None if they are not known."""
+        log = self._log()
+        if log is None or not log.where("whole").head(1):
+            return None
+        since = F.max(F.when(F.col("fresh"), F.col("op"))).over(Window.partitionBy("batch_uuid"))
+        valid = log.where("not whole").withColumn("since", since).where("since is null or op >= since")
+        return valid.groupBy("batch_uuid").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first is not null")
+
+
+def _ranges(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_uuid").agg(F.min("use_timestamp").alias("first"), F.max("use_timestamp").alias("last"))
+
+
 class FactStore(BatchStore):
-    """The fact table."""
+    """The fact table. It knows each batch's first and last use, so a time range opens few batches.
+
+    Rows are read twice when written, first for their times: store costly ones before.
+    """
 
     schema = FACT_SCHEMA
     required = "use_timestamp"
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.ranges = TimeRanges(self.spark, f"{self.path}-time-ranges")
+
+    def create(self, rows: DataFrame) -> None:
+        self.ranges.forget()
+        super().create(rows)
+        self.ranges.start(_ranges(self.read()))
+
+    def append(self, rows: DataFrame) -> None:
+        self.ranges.widen(_ranges(rows))
+        super().append(rows)
+
+    def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
+        listed = batches.select("batch_uuid").distinct()
+        ranges = listed.join(_ranges(rows), "batch_uuid", "left")
+        self.ranges.widen(ranges)
+        super().replace_batches(rows, batches)
+        self.ranges.narrow(listed.join(_ranges(self.of_batches(listed)), "batch_uuid", "left"))
+
+    def between(self, start, end) -> DataFrame:
+        """All facts with ``start`` <= ``use_timestamp`` < ``end``; batches that can hold none stay closed."""
+        rows = self.read().where((F.col("use_timestamp") >= F.lit(start)) & (F.col("use_timestamp") < F.lit(end)))
+        ranges = self.ranges.read()
+        if ranges is None:
+            return rows
+        near = ranges.where((F.col("last") >= F.lit(start)) & (F.col("first") < F.lit(end)) & (F.col("batch_uuid") > "")).select("batch_uuid")
+        return rows.join(near, "batch_uuid", "left_semi").select(*self.schema.names).unionByName(rows.where("batch_uuid is null"))
+
 
 class Quarantine(BatchStore):
     """Rejected records of loaded files, with their cells and the reasons, for repair."""

@@ -12,20 +12,25 @@ after writing batches is simply replayed: reloading a batch is idempotent.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.batch_ids import batch_id
 from meterlake.operators import cleaning as C
-from meterlake.operators.ledger import changed_files
+from meterlake.operators.ledger import changed_files, latest_attempts
+from meterlake.operators.steps import Step, apply_steps
+from meterlake.plans.replay import feed_timestamp
 from meterlake.plans.store import FactStore, Quarantine
 from meterlake.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LOADED_FACT_COLUMNS
 from meterlake.session import configure, scratch_dir
 from meterlake.sources.feeds import Feed, discover_files, picked_by_feed
-from meterlake.sources.usage_csv import number_records, probe_headers, read_usage_csv
+from meterlake.sources.usage_csv import digest_files, number_records, probe_headers, read_usage_csv
 
 
 @dataclass
@@ -35,6 +40,7 @@ class SyncResult:
     outcomes: DataFrame  # path, feed, size, mtime, batch_uuid, status, rows_before, rows_loaded, rows_quarantined, reason
     feeds: DataFrame  # feed, files_matched, files_processed, files_skipped, files_failed
     unmatched_feeds: list[str]
+    copies: DataFrame  # path, copy_of: files skipped because their bytes were loaded from another path
 
 
 class Ledger:
@@ -61,18 +67,77 @@ class Ledger:
         attempts.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.path)
 
 
-def load_files(spark: SparkSession, files: DataFrame, root: str, workdir: str, set_aside: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+class FileDigests:
+    """A digest of every listed file's bytes, beside the ledger: path, size, mtime, digest."""
+
+    schema = "path string, size long, mtime timestamp, digest string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+
+    def add(self, files: DataFrame, root: str) -> None:
+        """Digest the files that are new or changed since they were digested."""
+        new = files.select("path", "size", "mtime").join(self.read(), ["path", "size", "mtime"], "left_anti")
+        new.join(digest_files(new, root), "path").write.mode("append").parquet(self.path)
+
+    def find_copies(self, files: DataFrame, history: DataFrame, root: str) -> DataFrame:
+        """Which of ``files`` have the bytes of a file whose last load went well, and that file's path."""
+        loaded = latest_attempts(history).where("status = 0").select("path", "size", "mtime")
+        known = self.read().join(loaded, ["path", "size", "mtime"]).groupBy("size", "digest").agg(F.min("path").alias("copy_of"))
+        # Only files of a size that was loaded before can be copies.
+        alike = files.select("path", "size").join(known, "size", "left_semi")
+        return alike.join(digest_files(alike, root), "path").join(known, ["size", "digest"]).select("path", "copy_of")
+
+
+@dataclass(frozen=True)
+class FeedSettings:
+    """What a feed's files need before they are checked: numbered steps, and timestamp forms besides ISO 8601."""
+
+    steps: Mapping[int, Step] = field(default_factory=dict)
+    formats: Sequence[str] = ()
+
+
+def _after_steps(files: DataFrame, headers: DataFrame, records: DataFrame, settings: Mapping[str, FeedSettings], workdir: str) -> tuple[DataFrame, DataFrame]:
+    """Headers and records, each feed's by its own steps. Records are stored by feed, so files are scanned once."""
+    feeds = files.select("path", "feed")
+    headers, schema = headers.join(feeds, "path"), records.schema.add("feed", "string")
+    records.join(feeds, "path").write.partitionBy("feed").parquet(f"{workdir}/raw")
+    records = files.sparkSession.read.schema(schema).parquet(f"{workdir}/raw")
+    stepped = [feed for feed, own in settings.items() if own.steps]
+    rest = ~F.coalesce(F.col("feed").isin(stepped), F.lit(False))
+    parts = [apply_steps(headers.where(rest), records.where(rest), {})]
+    parts += [apply_steps(headers.where(F.col("feed") == feed), records.where(F.col("feed") == feed), settings[feed].steps) for feed in stepped]
+    headers, records = (reduce(DataFrame.unionByName, side) for side in zip(*parts, strict=True))
+    return headers, records.drop("feed")
+
+
+def load_files(
+    spark: SparkSession, files: DataFrame, root: str, workdir: str, set_aside: bool = False, settings: Mapping[str, FeedSettings] | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Probe, scan and clean ``files`` (path, ...): (per-file outcome, accepted rows, rejected records).
 
-    A rejected record fails its file, unless such records are ``set_aside``.
+    A rejected record fails its file, unless such records are ``set_aside``. With
+    ``settings`` by feed, ``files`` has a column ``feed`` too.
     The cleaned records are written once to ``workdir`` so the outcome and the
     rows read the scan's result instead of scanning the files again.
     """
     probe_headers(files.select("path"), root).write.mode("overwrite").parquet(f"{workdir}/headers")
     headers = spark.read.parquet(f"{workdir}/headers")
     records = read_usage_csv(spark, headers, root)
-    binding = C.file_binding(headers.where(F.col("header").isNotNull()).select("path", "header"))
-    cleaned = C.clean_bound(C.bind_records(records, binding), keep=["path", "at", "cells"])
+    named, instant = headers.where(F.col("header").isNotNull()).select("path", "header"), None
+    if settings:
+        named, records = _after_steps(files, named, records, settings, workdir)
+        instant = feed_timestamp({feed: own.formats for feed, own in settings.items()})
+    binding = C.file_binding(named)
+    cleaned = C.clean_bound(C.bind_records(records, binding), ["path", "at", "cells"], instant)
     # Accepted records need no raw cells any more.
     cleaned = cleaned.withColumn("cells", F.when(F.size("reasons") > 0, F.col("cells")))
     cleaned.write.mode("overwrite").parquet(f"{workdir}/cleaned")
@@ -114,6 +179,8 @@ def sync_feeds(
     workdir: str | None = None,
     inventory: DataFrame | None = None,
     quarantine: Quarantine | None = None,
+    settings: Mapping[str, FeedSettings] | None = None,
+    digests: FileDigests | None = None,
 ) -> SyncResult:
     """Run one incremental sync of ``feeds`` into ``store``, recording attempts in ``ledger``.
 
@@ -122,7 +189,9 @@ def sync_feeds(
     report, which avoids listing millions of objects; the feed globs still apply,
     and of repeated entries the latest counts.
     With a ``quarantine`` rejected records don't fail their file: they go there, in
-    place of those of the file's last load.
+    place of those of the file's last load. ``settings`` by feed hold steps and
+    timestamp forms. With ``digests`` a file under a new path is skipped if an earlier
+    sync loaded the same bytes from another.
     """
     configure(spark)
     workdir = workdir or scratch_dir(spark, "sync")
@@ -136,13 +205,21 @@ def sync_feeds(
         unmatched = [f.feed for f in feeds if f.feed not in found]
     listing = listing.persist()
     history = ledger.read()
-    todo = changed_files(listing, history).select("path", "feed", "size", "mtime")
+    todo = changed_files(listing, history)
+    copies = spark.createDataFrame([], "path string, copy_of string")
+    if digests is not None:
+        copies = digests.find_copies(todo.where("reason = 'new'"), history, root)
+        copies.write.parquet(f"{workdir}/copies")
+        copies = spark.read.parquet(f"{workdir}/copies")
+        digests.add(listing, root)
+        todo = todo.join(copies, "path", "left_anti")
+    todo = todo.select("path", "feed", "size", "mtime")
     todo.write.mode("overwrite").parquet(f"{workdir}/todo")
     todo = spark.read.parquet(f"{workdir}/todo").withColumn("batch_uuid", batch_id("path"))
 
     before = store.batch_counts(todo.select("batch_uuid")).withColumnRenamed("rows", "rows_before")
     before.write.mode("overwrite").parquet(f"{workdir}/before")
-    outcome, rows, rejects = load_files(spark, todo.select("path"), root, workdir, set_aside=quarantine is not None)
+    outcome, rows, rejects = load_files(spark, todo.select("path", "feed"), root, workdir, quarantine is not None, settings)
     outcome.write.mode("overwrite").parquet(f"{workdir}/outcome")
     outcome = spark.read.parquet(f"{workdir}/outcome")
 
@@ -194,7 +271,7 @@ def sync_feeds(
         )
     )
     listing.unpersist()
-    return SyncResult(outcomes, report, unmatched)
+    return SyncResult(outcomes, report, unmatched, copies)
 
 
 def rebuild_facts(spark: SparkSession, feeds: list[Feed], store: FactStore, root: str = "", workdir: str | None = None) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import trends as T
-from meterlake.operators.periods import DEFAULT_AS_OF
-from meterlake.session import scratch_dir
+from meterlake.operators.periods import DEFAULT_AS_OF, day_start
+from meterlake.operators.summaries import condensed
+from meterlake.plans.daily_use import DailyUse
+from meterlake.plans.daily_use import rolling_active_users as active_users
+from meterlake.session import configure, scratch_dir
 from meterlake.sources.tables import read_table
 
 
@@ -88,3 +91,40 @@ def monthly_from_daily_sketches(spark: SparkSession, tables: str, as_of=DEFAULT_
     days = scratch_dir(spark, "daily-sketches")
     T.daily_sketches(read_table(spark, tables, "usage_facts"), as_of).write.parquet(days)
     return T.months_from_sketches(spark.read.parquet(days))
+
+
+def top_resources_monthly(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The resources used most in each component and month."""
+    return T.top_resources(read_table(spark, tables, "usage_facts"), as_of, k)
+
+
+TOP_RESOURCES_MONTHLY_SQL = f"""
+WITH {_MONTHS_SQL}, counted AS (
+  SELECT used_component, use_month, used_resource, count(*) AS use_count, count(DISTINCT use_user) AS distinct_users
+  FROM months WHERE used_resource <> '' GROUP BY ALL
+)
+SELECT used_component, use_month, row_number() OVER (PARTITION BY used_component, use_month ORDER BY use_count DESC, used_resource) AS place,
+       used_resource, use_count, distinct_users
+FROM counted QUALIFY place <= 10
+"""
+
+
+def rolling_active_users(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many users each component had over the last 1, 7 and 30 days, for every day."""
+    use = DailyUse(spark, scratch_dir(configure(spark), "daily-use"))
+    use.create(condensed(read_table(spark, tables, "usage_facts"), "batch_uuid"))
+    return active_users(use.read(), day_start(as_of))
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH active AS (
+  SELECT DISTINCT used_component, use_user, CAST(timezone('UTC', use_timestamp) AS DATE) AS day
+  FROM usage_facts WHERE use_timestamp < TIMESTAMPTZ '2022-06-15 00:00:00+00'
+), spread AS (
+  SELECT *, day + CAST(unnest(range(30)) AS INTEGER) AS use_day FROM active
+)
+SELECT used_component, timezone('UTC', CAST(use_day AS TIMESTAMP)) AS use_day,
+       count(DISTINCT use_user) FILTER (use_day = day) AS users_1,
+       count(DISTINCT use_user) FILTER (use_day < day + 7) AS users_7, count(DISTINCT use_user) AS users_30
+FROM spread WHERE use_day < DATE '2022-06-15' GROUP BY ALL
+"""

@@ -105,6 +105,27 @@ def probe_headers(files: DataFrame, root: str = "", per_task: int = 100) -> Data
     )
 
 
+def digest_files(files: DataFrame, root: str = "", per_task: int = 20) -> DataFrame:
+    """SHA-256 of each file's bytes (``path``, ``digest``); null if it can't be read."""
+
+    def digest(location: str) -> str | None:
+        try:
+            with _open_stream(location) as stream:
+                found = hashlib.sha256()
+                while block := stream.read(1 << 20):
+                    found.update(block)
+                return found.hexdigest()
+        except OSError:
+            return None
+
+    def digests(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"], "digest": [digest(root + path) for path in pdf["path"]]})
+
+    paths = files.select("path")
+    return paths.repartition(paths.count() // per_task + 1, "path").mapInPandas(digests, "path string, digest string")
+
+
 def _glob_escape(path: str) -> str:
     out = []
     for ch in path:

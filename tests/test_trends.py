@@ -13,7 +13,7 @@ from tests.compare import assert_same_bag, duck, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["usage_gaps", "cohort_retention", "component_user_overlap"])
+@pytest.mark.parametrize("name", ["usage_gaps", "cohort_retention", "component_user_overlap", "top_resources_monthly", "rolling_active_users"])
 def test_trend_matches_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     assert_same_bag(spark_rows(getattr(trends, name)(spark, tables)), duck(tables, getattr(trends, name.upper() + "_SQL")))
