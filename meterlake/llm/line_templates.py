@@ -81,14 +81,16 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, depth: int =
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     split = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     tokens = F.length("line") - F.length(F.translate("line", " ", ""))
-    leaf = F.when(F.trim("line") != "", F.xxhash64(tokens, _masked(F.substring_index("line", " ", depth)))).alias("leaf")
+    leaf = F.when(F.col("line").rlike(r"\S"), F.xxhash64(tokens, _masked(F.substring_index("line", " ", depth)))).alias("leaf")
     lines = stored(split.select("row_key", "print", "at", leaf), "lines")
 
     def in_many(lines: DataFrame, key: str) -> DataFrame:
         return lines.select(key, "print").distinct().groupBy(key).agg(F.count("print").alias("texts")).where(F.col("texts") >= min_documents).select(key, F.lit(True).alias("common"))
 
     # Take the lines of common leaves apart.
-    opened = texts.join(_flags(lines.join(in_many(lines, "leaf"), "leaf", "left"), F.col("common")), "row_key")
+    leaves = in_many(lines.where("leaf is not null"), "leaf").withColumnRenamed("leaf", "place")
+    placed = lines.withColumn("place", F.coalesce("leaf", F.xxhash64("row_key", "at")))  # blank lines meet nothing, each in its own place
+    opened = texts.join(_flags(placed.join(leaves, "place", "left"), F.col("common")), "row_key")
     chosen = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag, line))
     common = opened.select("row_key", F.xxhash64("text").alias("print"), F.posexplode(chosen).alias("at", "line")).where("line is not null")
     common = common.select("row_key", "print", "at", leaf, _pattern(F.col("line")).alias("line"))

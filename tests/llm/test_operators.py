@@ -162,11 +162,27 @@ def test_shards_are_even_and_keep_groups(documents):
     sizes = dealt.groupby("shard")["size"].sum()
     assert len(dealt) == len(texts) and len(sizes) == 10 and sizes.max() - sizes.min() < 100 + dealt["size"].max()
     assert all(sorted(own) == list(range(len(own))) for _, own in dealt.groupby("shard")["slot"])
+    fits = dealt.groupby("key")["size"].transform("sum") <= sizes.sum() / 10
+    assert (dealt[fits].groupby("key")["shard"].nunique() == 1).all(), "a group that fits a shard stays whole"
     first = dealt[dealt.doc_id == 9].iloc[0]
     assert first["size"] == len(texts[9].encode()) + 16 and first.text_crc32 == zlib.crc32(texts[9].encode())
     assert shard_records(sized_records(documents([]))).count() == 0
 
 
+@pytest.mark.parametrize("copies", [0, 30, 90, 200, 2000])
+def test_large_groups_leave_shards_even(documents, copies):
+    dealt = shard_records(sized_records(documents([*[prose(i, 20) for i in range(1000)], *["one text of some words"] * copies, *["another text"] * copies])), shards=8).toPandas()
+    sizes = dealt.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.mean() and sizes.min() > 0.95 * sizes.mean()
+    assert all(sorted(own) == list(range(len(own))) for _, own in dealt.groupby("shard")["slot"])
+
+
+def test_blank_lines_of_any_kind_stay(documents):
+    texts = [f"{prose(i, 5)}\r\n\r\n\t\n \t \nsee page {i} of it\r\n" for i in range(20)]
+    found = rows(drop_recurring_lines(documents(texts)))
+    assert all(r.n_dropped == 1 and r.text == texts[i].replace(f"see page {i} of it\r\n", "") for i, r in found.items())
+
+
 def test_quality_model_finds_an_interaction():
     draw = np.random.default_rng(1)
     features = draw.random((4000, 4))
