@@ -17,7 +17,7 @@ def backfill_legacy(store: FactStore, legacy: DataFrame) -> tuple[DataFrame, Dat
     A legacy row gets a negative id made of its layout's year and its old id, so
     ids stay unique and the table itself tells which legacy rows it holds. A
     second run adds nothing, and a legacy row that equals another fact is kept.
-    Only appends happen, so no existing batch loses a row.
+    Only appends happen, so no existing batch loses a row. Both results are stored.
     """
     old_id = -(F.col("legacy_id") * 10_000 + F.col("generation"))
     upgraded = upgrade_legacy(legacy).select(old_id.alias("id"), *LOADED_FACT_COLUMNS)
@@ -25,4 +25,5 @@ def backfill_legacy(store: FactStore, legacy: DataFrame) -> tuple[DataFrame, Dat
     staged = scratch_dir(store.spark, "backfill")
     added.write.mode("errorifexists").parquet(staged)
     store.append(store.spark.read.parquet(staged))
-    return store.spark.read.parquet(staged), legacy_rejects(legacy)
+    legacy_rejects(legacy).write.mode("errorifexists").parquet(f"{staged}-quarantine")
+    return store.spark.read.parquet(staged), store.spark.read.parquet(f"{staged}-quarantine")

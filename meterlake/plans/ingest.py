@@ -96,10 +96,13 @@ def union_inputs(spark: SparkSession, tables: str) -> DataFrame:
     return C.union_inputs(_bound(spark, tables))
 
 
-def clean_usage_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted fact rows of every listed file whose header passes."""
-    cleaned = C.clean_bound(_bound(spark, tables), keep=["path"])
-    return C.accepted_facts(cleaned)
+def clean_usage_records(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Accepted fact rows of every listed file whose header passes.
+
+    They are loaded into a new table below ``work``, which also gets the folders
+    ``quarantine`` (rejected records with their reasons) and ``failed_files``.
+    """
+    return load_with_user_steps(spark, tables, {}, work)
 
 
 def load_records(files: DataFrame, records: DataFrame, facts: FactStore, quarantine: Quarantine, steps: Mapping[int, Step] | None = None) -> DataFrame:
@@ -127,9 +130,12 @@ SUCCESSFUL_USES = {
 }
 
 
-def load_with_user_steps(spark: SparkSession, tables: str, steps: Mapping[int, Step] = SUCCESSFUL_USES) -> DataFrame:
-    """The facts of all listed files, loaded into a new table after the user's ``steps``."""
-    work = scratch_dir(configure(spark), "steps")
+def load_with_user_steps(spark: SparkSession, tables: str, steps: Mapping[int, Step] = SUCCESSFUL_USES, work: str | None = None) -> DataFrame:
+    """The facts of all listed files, loaded into a new table after the user's ``steps``.
+
+    Rejected records and failed files are kept beside it, in ``work``.
+    """
+    work = work or scratch_dir(configure(spark), "steps")
     facts, quarantine = FactStore(spark, f"{work}/facts"), Quarantine(spark, f"{work}/quarantine")
     records = read_table(spark, tables, "usage_records").select("path", "line_no", "cells")
     load_records(_files(spark, tables), records, facts, quarantine, steps).write.parquet(f"{work}/failed_files")
@@ -360,10 +366,11 @@ def legacy_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return rejects(read_table(spark, tables, "legacy_usage"))
 
 
-def upgrade_legacy_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows of the older layouts in the current fact schema."""
+def upgrade_legacy_tables(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Rows of the older layouts in the current fact schema; the others go to the folder ``quarantine`` with their reasons."""
     from meterlake.operators.legacy import upgrade_legacy
 
+    legacy_rejects(spark, tables).write.parquet(quarantine or scratch_dir(configure(spark), "legacy-quarantine"))
     return upgrade_legacy(read_table(spark, tables, "legacy_usage"))
 
 

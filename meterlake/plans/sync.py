@@ -277,14 +277,16 @@ def sync_feeds(
 def rebuild_facts(spark: SparkSession, feeds: list[Feed], store: FactStore, root: str = "", workdir: str | None = None) -> DataFrame:
     """Rebuild the fact table from every matching file, ignoring any ledger.
 
-    Returns the per-file outcome; failing files contribute nothing.
+    Returns the per-file outcome, which is also stored in ``workdir``; failing files
+    contribute nothing.
     """
     configure(spark)
     workdir = workdir or scratch_dir(spark, "rebuild")
     listing, _ = discover_files(spark, feeds, root)
     outcome, rows, _ = load_files(spark, listing.select("path"), root, workdir)
     store.create(rows.select(*LOADED_FACT_COLUMNS))
-    return outcome
+    outcome.write.mode("overwrite").parquet(f"{workdir}/outcome")
+    return spark.read.parquet(f"{workdir}/outcome")
 
 
 @dataclass

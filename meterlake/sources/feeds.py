@@ -7,6 +7,7 @@ listings and matching are DataFrames.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -17,6 +18,9 @@ from meterlake.functions.globs import file_name, folder_of, glob_to_regex
 from meterlake.schema import LISTING_SCHEMA
 
 
+_log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Feed:
     feed: str
@@ -101,4 +105,7 @@ def discover_files(spark: SparkSession, feeds: list[Feed], root: str = "") -> tu
         rows.extend((f.feed, f.source_dir + name, int(size), mtime) for name, size, mtime in _list_folder(root, f.source_dir))
     listing = spark.createDataFrame(rows, LISTING_SCHEMA).where(picked_by_feed(feeds, F.col("feed"), F.col("path")))
     found = {r.feed for r in listing.select("feed").distinct().collect()}
-    return listing, [f.feed for f in feeds if f.feed not in found]
+    unmatched = [f.feed for f in feeds if f.feed not in found]
+    for feed in unmatched:
+        _log.warning("feed %s has no matching file", feed)
+    return listing, unmatched

@@ -12,15 +12,16 @@ from meterlake.functions.globs import matches_glob
 from meterlake.operators.legacy import json_object_ok
 from meterlake.operators.steps import Step, apply_steps, keep_records, replace_cells, upper_case_names
 from meterlake.operators.summaries import monthly_summary
+from meterlake.plans import ingest
 from meterlake.plans.backfill import backfill_legacy
 from meterlake.plans.export import export_csv, export_parquet
 from meterlake.plans.ingest import load_records
 from meterlake.plans.refresh import SummaryStore
 from meterlake.plans.replay import replay_quarantine
 from meterlake.plans.store import FactStore, Quarantine
-from meterlake.plans.sync import Ledger, load_batch, sync_feeds
+from meterlake.plans.sync import FeedSettings, FileDigests, Ledger, load_batch, load_files, rebuild_facts, sync_feeds
 from meterlake.schema import FACT_SCHEMA
-from meterlake.sources.feeds import Feed
+from meterlake.sources.feeds import Feed, discover_files
 from meterlake.sources.usage_csv import probe_headers, read_usage_csv
 from meterlake.streaming.ingest import start_ingest, start_sync
 from meterlake.streaming.rollups import read_rollup, run_rollup
@@ -127,8 +128,69 @@ def test_exports_hold_all_facts(spark, sf, workdir):
     table = spark.read.parquet(f"{sf}/usage_facts.parquet")
     export_parquet(table, f"{workdir}/parquet")
     export_csv(table, f"{workdir}/csv")
-    assert spark.read.parquet(f"{workdir}/parquet").select(table.columns).exceptAll(table).count() == 0
-    assert sum(len(f.read().strip(b"\n")) > 0 for f in (gzip.open(f"{workdir}/csv/{n}") for n in os.listdir(f"{workdir}/csv") if n.endswith(".gz"))) > 0
+    stored = spark.read.parquet(f"{workdir}/parquet").select(table.columns)
+    assert stored.exceptAll(table).count() == table.exceptAll(stored).count() == 0
+    # The loader reads the CSV back; there '' stands for null text, and '{}' for no extra fields.
+    files = spark.createDataFrame([(f"{workdir}/csv/{n}",) for n in os.listdir(f"{workdir}/csv") if n.endswith(".gz")], "path string")
+    _, loaded, _ = load_files(spark, files, "", f"{workdir}/load")
+    columns = ["used_component", "use_timestamp", "use_client", "use_amount", "usage_status"]
+    kept = table.select(columns).fillna("", ["use_client", "usage_status"])
+    assert loaded.select(columns).exceptAll(kept).count() == kept.exceptAll(loaded.select(columns)).count() == 0
+
+
+def test_rebuild_takes_every_good_file_and_tells_of_the_others(spark, workdir):
+    store = FactStore(spark, f"{workdir}/facts")
+    store.create(facts(spark, (1, "old", "other")))
+    put(f"{workdir}/in/feed", "a.csv", HEADER, ROW, ROW)
+    put(f"{workdir}/in/feed", "b.csv", HEADER, "c1,never,me,x")
+    feeds = [Feed("feed", "/feed/", "*.csv", True), Feed("none", "/none/", "*", True)]
+    rebuild_facts(spark, feeds, store, f"{workdir}/in", f"{workdir}/run")
+    assert store.read().count() == 2
+    assert {(r.path, r.status, r.reason) for r in spark.read.parquet(f"{workdir}/run/outcome").collect()} == {("/feed/a.csv", 0, None), ("/feed/b.csv", 1, "rejected records")}
+
+
+def test_feeds_without_a_file_are_reported(spark, workdir, caplog):
+    put(f"{workdir}/feed", "a.csv", HEADER)
+    found, unmatched = discover_files(spark, [Feed("feed", "/feed/", "*.csv"), Feed("none", "/none/", "*")], workdir)
+    assert found.count() == 1 and unmatched == ["none"] and "feed none has no matching file" in caplog.text
+
+
+def test_rejected_records_and_rows_are_kept(spark, sf, workdir):
+    ingest.clean_usage_records(spark, sf, workdir)
+    rejects = ingest.split_rejects(spark, sf)
+    assert Quarantine(spark, f"{workdir}/quarantine").read().count() == rejects.count() > 0
+    failed = spark.read.parquet(f"{workdir}/failed_files")
+    assert failed.exceptAll(ingest.check_headers(spark, sf).where("not ok").select("path", "reason")).count() == 0 < failed.count()
+    ingest.upgrade_legacy_tables(spark, sf, f"{workdir}/legacy")
+    assert spark.read.parquet(f"{workdir}/legacy").count() == ingest.legacy_rejects(spark, sf).count() > 0
+
+
+def test_feeds_bring_steps_and_timestamp_forms(spark, workdir):
+    store, ledger = FactStore(spark, f"{workdir}/facts"), Ledger(spark, f"{workdir}/ledger")
+    for name in "ab":
+        put(f"{workdir}/in/{name}", "x.csv", HEADER.lower(), "c1,20220102,me,x", "c1,2022-01-02,me,y")
+    feeds = [Feed(name, f"/{name}/", "*.csv") for name in "ab"]
+    settings = {"a": FeedSettings({2: keep_records("NOTE", ["x"]), 1: upper_case_names()}, ["yyyyMMdd"])}
+    result = sync_feeds(spark, feeds, store, ledger, f"{workdir}/in", settings=settings)
+    assert {r.path: r.reason for r in result.outcomes.collect()} == {"/a/x.csv": None, "/b/x.csv": "missing required"}
+    assert [(r.use_timestamp, r.other_fields_json) for r in store.read().collect()] == [(datetime(2022, 1, 2), '{"note":"x"}')]
+
+
+def test_a_renamed_file_is_known_by_its_bytes(spark, workdir):
+    store, ledger, digests = FactStore(spark, f"{workdir}/facts"), Ledger(spark, f"{workdir}/ledger"), FileDigests(spark, f"{workdir}/digests")
+    feeds, folder = [Feed("feed", "/feed/", "*.csv")], f"{workdir}/in/feed"
+
+    def sync():
+        result = sync_feeds(spark, feeds, store, ledger, f"{workdir}/in", digests=digests)
+        return sorted(r.path for r in result.outcomes.collect()), sorted(tuple(r) for r in result.copies.collect()), store.read().count()
+
+    for name, line in {"a": ROW, "same": ROW, "bad": "c1,never,me,x"}.items():
+        put(folder, f"{name}.csv", HEADER, line)
+    assert sync() == (["/feed/a.csv", "/feed/bad.csv", "/feed/same.csv"], [], 2), "equal files of one sync all load"
+    os.rename(f"{folder}/a.csv", f"{folder}/moved.csv")
+    os.rename(f"{folder}/bad.csv", f"{folder}/moved-bad.csv")
+    put(folder, "near.csv", HEADER, ROW[:-1] + "y")
+    assert sync() == (["/feed/moved-bad.csv", "/feed/near.csv"], [("/feed/moved.csv", "/feed/a.csv")], 3)
 
 
 @pytest.mark.parametrize(
