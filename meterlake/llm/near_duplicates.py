@@ -13,7 +13,8 @@ Copies and common passages would make lists in which all pairs are compared:
   each sketch's rarest values. Only those are kept, which leaves out the lists of
   common passages.
 * Lists and clusters are compared in blocks of bounded size, and a block gives
-  links between sets that are not yet connected there, never all its pairs.
+  links between sets that are not yet connected, never all its pairs. The work
+  on a large group of near copies grows with its size, not with its pairs.
 
 The estimate misses a pair at the threshold about once in a million; the exact
 comparison then covers all pairs within a cluster of estimated links.
@@ -90,10 +91,11 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
 
 
 class _Forest:
-    """Nodes joined so far."""
+    """Rows joined so far; those of one label are joined from the start."""
 
-    def __init__(self, size: int):
-        self.parent = list(range(size))
+    def __init__(self, labels: np.ndarray):
+        _, first, same = np.unique(labels, return_index=True, return_inverse=True)
+        self.parent = first[same].tolist()
 
     def root(self, node: int) -> int:
         while self.parent[node] != node:
@@ -106,15 +108,14 @@ class _Forest:
         return a != b
 
 
-def _estimated_links(sketches: pa.ListArray, starts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def _estimated_links(sketches: pa.ListArray, starts: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs whose sketches may belong to similar sets, enough to connect them; groups lie in a row."""
     offsets = sketches.offsets.to_numpy()
     n = np.diff(offsets)
     table = np.full((len(n), SKETCH), _PAD)
     table[np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(offsets[:-1] - offsets[0], n)] = sketches.flatten().to_numpy()
     needed = np.array([_needed(k, percent) for k in range(SKETCH + 1)])
-    forest, group = _Forest(len(n)), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    labels = np.arange(len(n))
+    forest, group = _Forest(labels), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     for apart in range(1, int(np.diff(starts).max(initial=0))):
         pairs = np.flatnonzero((group[:-apart] == group[apart:]) & (labels[:-apart] != labels[apart:]))
         for part in np.array_split(pairs, len(pairs) // 50_000 + 1):
@@ -127,11 +128,13 @@ def _estimated_links(sketches: pa.ListArray, starts: np.ndarray, percent: int) -
             for i in part[shared >= needed[size]].tolist():
                 if forest.join(i, i + apart):
                     yield i, i + apart
-        if len(pairs):
-            labels = np.array([forest.root(i) for i in range(len(n))]) if apart < 8 or apart % 16 == 0 else labels
+        if len(pairs) and (apart < 8 or apart % 16 == 0):
+            labels = np.array([forest.root(i) for i in range(len(n))])
+            if not ((group[1:] == group[:-1]) & (labels[1:] != labels[:-1])).any():
+                break  # every group is connected
 
 
-def _exact_links(sets: pa.ListArray, starts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def _exact_links(sets: pa.ListArray, starts: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of similar sets, enough to connect them; groups lie in a row."""
     offsets = sets.offsets.to_numpy().astype(np.int64)
     values = sets.flatten().to_numpy()
@@ -139,36 +142,42 @@ def _exact_links(sets: pa.ListArray, starts: np.ndarray, percent: int) -> Iterat
         bounds = offsets[a : b + 1] - offsets[0]
         distinct, flat = np.unique(values[bounds[0] : bounds[-1]], return_inverse=True)
         bounds -= bounds[0]
-        sizes, forest, marked = np.diff(bounds), _Forest(b - a), np.zeros(len(distinct), bool)
+        sizes, known, marked = np.diff(bounds), labels[a:b].copy(), np.zeros(len(distinct), bool)
         for i in range(b - a - 1):
+            # Only sets that are not connected with this one yet.
+            others = i + 1 + np.flatnonzero(known[i + 1 :] != known[i])
+            if not len(others):
+                continue
+            ends = np.cumsum(sizes[others])
+            begins = ends - sizes[others]
             own = flat[bounds[i] : bounds[i + 1]]
             marked[own] = True
-            shared = np.add.reduceat(marked[flat[bounds[i + 1] :]], bounds[i + 1 : -1] - bounds[i + 1], dtype=np.int64)
+            shared = np.add.reduceat(marked[flat[np.arange(ends[-1]) + np.repeat(bounds[others] - begins, sizes[others])]], begins, dtype=np.int64)
             marked[own] = False
-            for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1 :] - shared)).tolist():
-                if forest.join(i, i + 1 + j):
-                    yield a + i, a + i + 1 + j
-
+            similar = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+            joined, first = np.unique(known[similar], return_index=True)
+            known[np.isin(known, joined)] = known[i]
+            for j in similar[first].tolist():
+                yield a + i, a + j
 
-def links_in_groups(members: DataFrame, block: int, links: Callable) -> DataFrame:
-    """Links (``a``, ``b``) among the members of each group.
 
-    ``members`` has ``group``, the group's ``size``, ``node`` and ``values``. A
-    group of more than ``block`` members is cut into blocks, and every two blocks
-    are compared in a task of their own.
-    """
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks)
-    paired = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    placed = paired.select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "node", "values")
+def _compare(placed: DataFrame, links: Callable) -> DataFrame:
+    """Links (``a``, ``b``) that connect what ``links`` finds among the rows of each place; a row has ``node``, ``label``, ``places`` and ``values``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
             place = rows.column("place").to_numpy()
             starts = np.concatenate((np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))), [len(place)]))
             nodes = rows.column("node").to_numpy()
-            pairs = np.array(list(links(rows.column("values").combine_chunks(), starts)), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(nodes[pairs[:, 0]]), pa.array(nodes[pairs[:, 1]])], ["a", "b"])
+            forest = _Forest(nodes)
+            for i, j in links(rows.column("values").combine_chunks(), starts, rows.column("label").to_numpy()):
+                forest.join(i, j)
+            # Each node's link to the smallest it reaches: short paths need few passes later.
+            roots = np.array([forest.root(i) for i in range(len(nodes))])
+            least = nodes.copy()
+            np.minimum.at(least, roots, nodes)
+            least = least[roots]
+            return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != least]), pa.array(least[nodes != least])], ["a", "b"])
 
         rest: list[pa.RecordBatch] = []
         for batch in batches:  # a group may go on in the next batch
@@ -186,7 +195,46 @@ def links_in_groups(members: DataFrame, block: int, links: Callable) -> DataFram
         if rest:
             yield found(pa.Table.from_batches(rest))
 
-    return placed.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long")
+    rows = placed.select(F.explode("places").alias("place"), "node", "label", "values")
+    compared = rows.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "a long, b long")
+    return stored(compared, "links")  # links are read several times, but compared once
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join rows with their group's one row. The rows of a group are dealt to many tasks."""
+    part, parts = F.pmod(F.xxhash64("node"), F.lit(64)), F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long"))
+    return rows.withColumn("part", part).join(groups.withColumn("part", F.explode(parts)), ["group", "part"], how).drop("part")
+
+
+def connect_in_groups(members: DataFrame, add_values: Callable[[DataFrame], DataFrame], block: int, links: Callable) -> DataFrame:
+    """Connected components of the links within groups: ``node`` and ``component``, as ``connected_components`` has them.
+
+    ``members`` is a stored table of ``group``, the group's ``size`` and ``node``;
+    ``add_values`` adds what ``links`` compares. A group of more than ``block``
+    members is dealt into blocks twice, by two hash functions. Where most members
+    are alike, the blocks overlap enough to connect them all, at two copies of a
+    member however large the group is. Then the members outside the group's
+    largest component are compared with all that they aren't connected with.
+    """
+    blocks = F.ceil(F.col("size") / block)
+    deals = [F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), blocks)) for deal in (0, 1)]
+    dealt = members.select("node", F.col("node").alias("label"), F.when(blocks > 1, F.array(*deals)).otherwise(F.array("group")).alias("places"))
+    near = connected_components(_compare(add_values(dealt), links))
+    large = members.where(F.col("size") > block)
+    if large.isEmpty():
+        return near
+
+    large = large.join(near, "node", "left").select("group", "size", "node", F.coalesce("component", "node").alias("label"))
+    counts = large.groupBy("group", "label").agg(F.count("node").alias("n"))
+    most = counts.groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("most"), (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+    outside, apart = F.col("label") != F.col("most"), F.ceil(F.col("apart") / block)
+    inside = F.ceil((F.col("size") - F.col("apart")) / block)
+    own = F.when(outside, F.pmod(F.xxhash64("node"), apart)).otherwise(apart + F.pmod(F.xxhash64("node"), inside))
+    met = F.sequence(F.lit(0).cast("long"), F.when(outside, apart + inside).otherwise(apart) - 1)
+    left = _join_groups(large, most, "inner").select("group", "node", "label", own.alias("own"), met.alias("met"))
+    places = F.transform("met", lambda other: F.xxhash64("group", F.least("own", other), F.greatest("own", other)))
+    far = _compare(add_values(left.select("node", "label", places.alias("places"))), links)
+    return connected_components(near.toDF("a", "b").union(far))
 
 
 def find_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
@@ -213,22 +261,27 @@ def find_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bl
     rarest = F.greatest(F.lit(0), F.size("lists") - needed + 1)  # values in one list only are rarer still
     listed = shared.withColumn("lists", F.slice("lists", 1, rarest)).select("node", F.inline("lists"))
     sketches = classes.select("node", F.col("sketch").alias("values"))
-    likely = links_in_groups(listed.join(sketches, "node"), block, lambda values, starts: _estimated_links(values, starts, percent))
+    likely = connect_in_groups(
+        stored(listed, "lists"), lambda rows: rows.join(sketches, "node"), block, lambda values, starts, labels: _estimated_links(values, starts, labels, percent)
+    )
 
     # Compare the full sets of each cluster of likely links.
-    likely = connected_components(likely)
     clusters = likely.union(likely.select("component", "component").distinct()).toDF("node", "group")
-    sizes = clusters.groupBy("group").agg(F.count("node").alias("size"))
+    large = clusters.groupBy("group").agg(F.count("node").alias("size")).where(F.col("size") > block)
+    clusters = stored(_join_groups(clusters, large, "left").fillna(1, "size"), "clusters")
+
+    # Most texts are in no cluster; leave them out before the shuffle.
+    compared = docs.where(is_likely(clusters, F.col("doc_id").cast("long"))).select(F.col("doc_id").alias("node"), "text")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
-            yield pa.RecordBatch.from_arrays([*piece.rows.columns[:3], _lists(*_shingles(piece, length))], ["group", "size", "node", "values"])
+            yield pa.RecordBatch.from_arrays([*piece.rows.columns[:3], _lists(*_shingles(piece, length))], ["node", "label", "places", "values"])
 
-    # Most texts are in no cluster; leave them out before the shuffle.
-    compared = docs.where(is_likely(clusters, F.col("doc_id").cast("long"))).select(F.col("doc_id").alias("node"), "text")
-    texts = clusters.join(sizes, "group").join(compared, "node").select("group", "size", "node", "text")
-    sets = texts.mapInArrow(full_sets, "group long, size long, node long, values array<long>").where("size(values) > 0")
-    linked = connected_components(links_in_groups(sets, block, lambda values, starts: _exact_links(values, starts, percent)))
+    def add_sets(rows: DataFrame) -> DataFrame:
+        texts = rows.join(compared, "node").select("node", "label", "places", "text")
+        return texts.mapInArrow(full_sets, "node long, label long, places array<long>, values array<long>").where("size(values) > 0")
+
+    linked = connect_in_groups(clusters, add_sets, block, lambda values, starts, labels: _exact_links(values, starts, labels, percent))
 
     named = classes.join(linked, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
     found = sketched.select("doc_id", *key).join(named, key, "left")

@@ -16,7 +16,7 @@ from meterlake.llm.importance import rate_documents
 from meterlake.llm.languages import identify_languages, learn_profiles
 from meterlake.llm.line_templates import drop_recurring_lines
 from meterlake.llm.mixing import mix_sources, source_targets
-from meterlake.llm.near_duplicates import find_near_duplicates
+from meterlake.llm.near_duplicates import connect_in_groups, find_near_duplicates
 from meterlake.llm.queries import sized_records, word_count
 from meterlake.llm.repeated_passages import remove_repeats
 from meterlake.llm.shards import shard_records
@@ -142,6 +142,19 @@ def test_near_duplicates_equal_all_pairs(documents, block):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_members_of_a_large_group_meet_in_two_blocks_each(spark):
+    compared = spark.sparkContext.accumulator(0)
+    members = spark.range(1200).selectExpr("1L AS group", "1200L AS size", "id AS node")
+
+    def all_alike(values, starts, labels):
+        compared.add(len(values))
+        return [(i, i + 1) for i in range(len(values) - 1) if i + 1 not in starts]
+
+    found = connect_in_groups(members, lambda rows: rows.withColumn("values", F.array("node")), 100, all_alike).collect()
+    assert {r.component for r in found} == {0} and len(found) == 1199
+    assert compared.value == 2400  # not a copy for each of twelve blocks
+
+
 def test_near_duplicates_with_null_and_repeated_ids(documents):
     text = prose(1, 50)
     found = find_near_duplicates(documents([(5, text), (5, text), (None, text), (None, prose(2, 50)), (7, text)])).collect()
