@@ -21,15 +21,16 @@ def _folder(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path.removeprefix("file:"))
 
 
-def _raw(store: BatchStore, path: str) -> DataFrame:
-    """All rows with the marker rows, which tell that a batch is there though it is empty."""
+def all_rows(store: BatchStore, path: str | None = None) -> DataFrame:
+    """All rows of the table, or of a copy at ``path``, with the marker rows, which tell that a batch is there though it is empty."""
+    path = path or store.path
     return store.spark.read.schema(store.schema).option("basePath", path).parquet(path)
 
 
 def batch_files(store: BatchStore) -> DataFrame:
     """Each batch's number of rows, of stored files with rows, and their bytes."""
     rows = F.count(F.when(F.col(store.required).isNotNull(), 1))
-    per_file = _raw(store, store.path).groupBy("batch_uuid", "_metadata.file_path").agg(rows.alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+    per_file = all_rows(store).groupBy("batch_uuid", "_metadata.file_path").agg(rows.alias("rows"), F.max("_metadata.file_size").alias("bytes"))
     return per_file.groupBy("batch_uuid").agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("files"), F.sum("bytes").alias("bytes"))
 
 
@@ -46,8 +47,8 @@ def restore_lost_batches(store: BatchStore) -> None:
     for name, done in _copies(store).items():
         if done:
             continue
-        copy = _raw(store, f"{store.path}-compaction/{name}")
-        held = _raw(store, store.path).select(F.coalesce("batch_uuid", F.lit("")).alias("held")).distinct()
+        copy = all_rows(store, f"{store.path}-compaction/{name}")
+        held = all_rows(store).select(F.coalesce("batch_uuid", F.lit("")).alias("held")).distinct()
         lost = copy.join(held, F.coalesce("batch_uuid", F.lit("")) == F.col("held"), "left_anti")
         lost.write.mode("append").partitionBy("batch_uuid").parquet(store.path)
         _folder(store.path)[0].create_dir(_folder(f"{store.path}-compaction/done-{name}")[1])
@@ -64,24 +65,32 @@ def compact(store: BatchStore, target_size: int = 128 << 20) -> int:
     needed = F.ceil(F.col("bytes") / target_size)
     crowded = batch_files(store).where((F.col("files") > 2 * needed) | ((F.col("files") > 1) & (needed == 1)))
     crowded = crowded.select(F.coalesce("batch_uuid", F.lit("")).alias("crowded"), needed.alias("needed"))
-    name = f"run-{time.time_ns()}"
-    copy = f"{store.path}-compaction/{name}"
-    crowded.write.parquet(chosen := f"{store.path}-compaction/chosen-{name}")
+    crowded.write.parquet(chosen := f"{store.path}-compaction/chosen-{time.time_ns()}")
     crowded = store.spark.read.parquet(chosen)
     if n := crowded.count():
-        rows = _raw(store, store.path).join(crowded, F.coalesce("batch_uuid", F.lit("")) == F.col("crowded"))
+        rows = all_rows(store).join(crowded, F.coalesce("batch_uuid", F.lit("")) == F.col("crowded"))
         file = F.pmod(F.xxhash64(*store.schema.names), F.col("needed"))
         files = crowded.agg(F.sum("needed")).first()[0]
-        rows.withColumn("file", file).repartition(files, "batch_uuid", "file").select(*store.schema.names).write.partitionBy("batch_uuid").parquet(copy)
-        put_in_place(store, copy)
-        fs, folder = _folder(copy)
-        fs.create_dir(f"{folder.removesuffix(name)}done-{name}")
-        fs.delete_dir(folder)
+        replace_whole_batches(store, rows.withColumn("file", file).repartition(files, "batch_uuid", "file").select(*store.schema.names))
     return n
 
 
+def replace_whole_batches(store: BatchStore, rows: DataFrame) -> None:
+    """Put ``rows``, at least one, in the place of all that their batches held; they may come from the table itself.
+
+    If this stops midway, ``restore_lost_batches`` makes it good.
+    """
+    name = f"run-{time.time_ns()}"
+    copy = f"{store.path}-compaction/{name}"
+    rows.write.partitionBy("batch_uuid").parquet(copy)
+    put_in_place(store, copy)
+    fs, folder = _folder(copy)
+    fs.create_dir(f"{folder.removesuffix(name)}done-{name}")
+    fs.delete_dir(folder)
+
+
 def put_in_place(store: BatchStore, copy: str) -> None:
     """Replace the copied batches, each file of the copy by one of the table."""
-    rows = _raw(store, copy).withColumn("file", F.col("_metadata.file_path"))
+    rows = all_rows(store, copy).withColumn("file", F.col("_metadata.file_path"))
     placed = rows.repartition(len(rows.inputFiles()), "batch_uuid", "file").select(*store.schema.names)
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_uuid").parquet(store.path)

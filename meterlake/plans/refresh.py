@@ -71,6 +71,13 @@ class SummaryStore:
             fs.delete_dir(folder)
         return target
 
+    def drop_older(self) -> None:
+        """Remove all versions written by this store but the newest of each summary."""
+        for own in self._written.values():
+            while len(own) > 1:
+                fs, folder = _folder(own.pop(0))
+                fs.delete_dir(folder)
+
     def has(self, name: str) -> bool:
         return bool(self._versions(name))
 
