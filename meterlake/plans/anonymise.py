@@ -2,7 +2,7 @@
 
 Their events stay, as those of anonymous users, so counts and amounts of use don't
 change. Stored daily use is rewritten before the facts, because the facts tell who is
-inactive: a run that was interrupted is finished by the next one. Only batches that
+inactive: a run that was interrupted is finished by the next one. Only folders that
 hold such names are written anew.
 
 Source files, quarantined records, and what earlier runs left behind (older versions of
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.periods import DEFAULT_AS_OF, add_months, month_start
-from meterlake.plans.compaction import all_rows, replace_whole_batches, restore_lost_batches
+from meterlake.plans.compaction import replace_folders, restore_lost_folders
 from meterlake.plans.daily_use import DailyUse
 from meterlake.plans.refresh import SummaryStore, refresh_summaries
-from meterlake.plans.store import BatchStore, FactStore
+from meterlake.plans.store import FOLDER, BatchStore, FactStore
 from meterlake.schema import ANONYMOUS_USER
-from meterlake.session import scratch_dir
 
 
 def inactive_users(facts: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
@@ -35,19 +34,17 @@ def inactive_users(facts: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12) -> D
 
 def remove_names(store: BatchStore, names: DataFrame) -> None:
     """Make the users listed in ``names`` (``use_user``) anonymous in a stored table."""
-    restore_lost_batches(store)
-    batch = F.coalesce("batch_uuid", F.lit(""))
-    store.read().join(names, "use_user", "left_semi").select(batch.alias("held")).distinct().write.parquet(found := scratch_dir(store.spark, "batches"))
-    held = store.spark.read.schema("held string").parquet(found)
-    if held.isEmpty():
+    restore_lost_folders(store)
+    held = [r[0] for r in store.stored().join(names, "use_user", "left_semi").select(FOLDER).distinct().collect()]
+    if not held:
         return
-    rows = all_rows(store).join(held, batch == F.col("held"), "left_semi")
+    rows = store.stored().where(F.col(FOLDER).isin(held))
     # Anonymous rows match nothing; a number each keeps them from meeting in one task.
     part = F.when(F.col("use_user") != ANONYMOUS_USER, 0).otherwise(1 + F.pmod(F.xxhash64("use_timestamp", "use_client"), F.lit(1000)))
     listed = names.select("use_user", F.lit(0).cast("long").alias("part"), F.lit(True).alias("listed"))
     marked = rows.withColumn("part", part.cast("long")).join(listed, ["use_user", "part"], "left")
     user = F.when(F.col("listed"), ANONYMOUS_USER).otherwise(F.col("use_user"))
-    replace_whole_batches(store, marked.withColumn("use_user", user).select(*store.schema.names).hint("rebalance", "batch_uuid"))
+    replace_folders(store, store.gathered(marked.withColumn("use_user", user)))
 
 
 def anonymise_inactive_users(facts: FactStore, summaries: SummaryStore, use: DailyUse | None = None, as_of=DEFAULT_AS_OF, months: int = 12) -> None:
@@ -55,7 +52,7 @@ def anonymise_inactive_users(facts: FactStore, summaries: SummaryStore, use: Dai
 
     Nothing else may write to these tables meanwhile. A second run changes nothing.
     """
-    restore_lost_batches(facts)
+    restore_lost_folders(facts)
     names = inactive_users(facts.read(), as_of, months)
     for store in (use, facts):
         if store is not None:

@@ -1,37 +1,39 @@
-"""Merging the small files that streams and repeated loads leave in a stored table.
+"""Rewriting folders of a stored table, and merging the small files that streams and repeated loads leave there.
 
-Only batches with too many files are written anew. Their rows are first copied to a
-folder beside the table, in as few files as their size asks for, and then put in
-place batch by batch. If that stops midway, a batch may be gone whose copy is
-complete; the next run puts it back before it does anything else.
+Folders are never rewritten in place. Their rows are first copied to a folder beside the
+table and then put in place. If that stops midway, a folder may be gone whose copy is
+complete; the next write puts it back before it does anything else.
 """
 
 from __future__ import annotations
 
 import time
+from typing import TYPE_CHECKING
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.plans.store import BatchStore
+if TYPE_CHECKING:
+    from meterlake.plans.store import BatchStore
 
 
 def _folder(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path.removeprefix("file:"))
 
 
-def all_rows(store: BatchStore, path: str | None = None) -> DataFrame:
-    """All rows of the table, or of a copy at ``path``, with the marker rows, which tell that a batch is there though it is empty."""
-    path = path or store.path
-    return store.spark.read.schema(store.schema).option("basePath", path).parquet(path)
+def batch_files(store: BatchStore) -> DataFrame:
+    """Each batch's number of rows, of stored files with rows of it, and its share of their bytes."""
+    return _batch_files(store).select("batch_uuid", "rows", "files", "bytes")
 
 
-def batch_files(store: BatchStore) -> DataFrame:
-    """Each batch's number of rows, of stored files with rows, and their bytes."""
+def _batch_files(store: BatchStore) -> DataFrame:
     rows = F.count(F.when(F.col(store.required).isNotNull(), 1))
-    per_file = all_rows(store).groupBy("batch_uuid", "_metadata.file_path").agg(rows.alias("rows"), F.max("_metadata.file_size").alias("bytes"))
-    return per_file.groupBy("batch_uuid").agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("files"), F.sum("bytes").alias("bytes"))
+    file = ["batch_folder", F.col("_metadata.file_path").alias("file")]
+    per_file = store.stored().groupBy("batch_uuid", *file).agg(rows.alias("rows"), F.count(F.lit(1)).alias("all"), F.max("_metadata.file_size").alias("size"))
+    in_file = per_file.groupBy("file").agg(F.sum("all").alias("in_file"))
+    share = F.ceil(F.sum(F.col("size") * F.col("all") / F.col("in_file"))).alias("bytes")
+    return per_file.join(in_file, "file").groupBy("batch_folder", "batch_uuid").agg(F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 0).alias("files"), share)
 
 
 def _copies(store: BatchStore) -> dict[str, bool]:
@@ -42,47 +44,54 @@ def _copies(store: BatchStore) -> dict[str, bool]:
     return {name: f"done-{name}" in found for name in written}
 
 
-def restore_lost_batches(store: BatchStore) -> None:
-    """Put back batches that an interrupted run had removed but not yet replaced."""
+def restore_lost_folders(store: BatchStore) -> None:
+    """Put back folders that an interrupted run had removed but not yet replaced."""
     for name, done in _copies(store).items():
         if done:
             continue
-        copy = all_rows(store, f"{store.path}-compaction/{name}")
-        held = all_rows(store).select(F.coalesce("batch_uuid", F.lit("")).alias("held")).distinct()
-        lost = copy.join(held, F.coalesce("batch_uuid", F.lit("")) == F.col("held"), "left_anti")
-        lost.write.mode("append").partitionBy("batch_uuid").parquet(store.path)
+        held = [r[0] for r in store.stored().select("batch_folder").distinct().collect()]
+        lost = store.stored(f"{store.path}-compaction/{name}").where(~F.col("batch_folder").isin(held))
+        store.write_folders(lost, store.path, "append")
         _folder(store.path)[0].create_dir(_folder(f"{store.path}-compaction/done-{name}")[1])
 
 
 def compact(store: BatchStore, target_size: int = 128 << 20) -> int:
-    """Write batches anew that lie in more files of ``target_size`` than they need; returns their number.
+    """Merge the files of batches that lie in more files of ``target_size`` than they need; returns their number.
 
-    Rows stay as they are. A batch that fits one file gets one, others at most
-    twice as many as needed. A second run finds nothing to do. Nothing else may
-    write to the table meanwhile.
+    Batches that share a folder with them are written anew as well. Rows stay as they are.
+    A batch that fits one file gets one, others at most twice as many as needed. A second
+    run finds nothing to do. Nothing else may write to the table meanwhile.
     """
-    restore_lost_batches(store)
+    restore_lost_folders(store)
     needed = F.ceil(F.col("bytes") / target_size)
-    crowded = batch_files(store).where((F.col("files") > 2 * needed) | ((F.col("files") > 1) & (needed == 1)))
-    crowded = crowded.select(F.coalesce("batch_uuid", F.lit("")).alias("crowded"), needed.alias("needed"))
-    crowded.write.parquet(chosen := f"{store.path}-compaction/chosen-{time.time_ns()}")
-    crowded = store.spark.read.parquet(chosen)
+    _batch_files(store).withColumn("needed", needed).write.parquet(chosen := f"{store.path}-compaction/chosen-{time.time_ns()}")
+    batches = store.spark.read.parquet(chosen)
+    crowded = batches.where((F.col("files") > 2 * F.col("needed")) | ((F.col("files") > 1) & (F.col("needed") == 1)))
     if n := crowded.count():
-        rows = all_rows(store).join(crowded, F.coalesce("batch_uuid", F.lit("")) == F.col("crowded"))
-        file = F.pmod(F.xxhash64(*store.schema.names), F.col("needed"))
-        files = crowded.agg(F.sum("needed")).first()[0]
-        replace_whole_batches(store, rows.withColumn("file", file).repartition(files, "batch_uuid", "file").select(*store.schema.names))
+        sizes = batches.join(crowded.select("batch_folder").distinct(), "batch_folder", "left_semi").groupBy("batch_folder").agg(needed_files(target_size).alias("places"))
+        split = batches.where("needed > 1").select(F.col("batch_uuid").alias("large"), "needed")
+        rows = store.stored().join(F.broadcast(sizes), "batch_folder").join(split, F.col("batch_uuid").eqNullSafe(F.col("large")), "left")
+        # A batch keeps to one place of its folder; a large one takes as many as it needs.
+        part = F.pmod(F.xxhash64(*store.schema.names), F.coalesce("needed", F.lit(1)))
+        place = F.pmod(F.pmod(F.xxhash64("batch_uuid", F.lit(1)), F.col("places")) + part, F.col("places"))
+        files = sizes.agg(F.sum("places")).first()[0]
+        replace_folders(store, rows.withColumn("place", place).repartition(files, "batch_folder", "place"))
     return n
 
 
-def replace_whole_batches(store: BatchStore, rows: DataFrame) -> None:
-    """Put ``rows``, at least one, in the place of all that their batches held; they may come from the table itself.
+def needed_files(target_size: int) -> Column:
+    """How many files of ``target_size`` the batches of a folder need together."""
+    return F.greatest(F.ceil(F.sum("bytes") / target_size), F.max("needed"))
+
+
+def replace_folders(store: BatchStore, rows: DataFrame) -> None:
+    """Put ``rows``, at least one, in the place of all that their folders held; they may come from the table itself.
 
-    If this stops midway, ``restore_lost_batches`` makes it good.
+    If this stops midway, ``restore_lost_folders`` makes it good.
     """
     name = f"run-{time.time_ns()}"
     copy = f"{store.path}-compaction/{name}"
-    rows.write.partitionBy("batch_uuid").parquet(copy)
+    store.write_folders(rows, copy)
     put_in_place(store, copy)
     fs, folder = _folder(copy)
     fs.create_dir(f"{folder.removesuffix(name)}done-{name}")
@@ -90,7 +99,6 @@ def replace_whole_batches(store: BatchStore, rows: DataFrame) -> None:
 
 
 def put_in_place(store: BatchStore, copy: str) -> None:
-    """Replace the copied batches, each file of the copy by one of the table."""
-    rows = all_rows(store, copy).withColumn("file", F.col("_metadata.file_path"))
-    placed = rows.repartition(len(rows.inputFiles()), "batch_uuid", "file").select(*store.schema.names)
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_uuid").parquet(store.path)
+    """Replace the copied folders, each file of the copy by one of the table."""
+    rows = store.stored(copy).withColumn("file", F.col("_metadata.file_path"))
+    store.write_folders(rows.repartition(len(rows.inputFiles()), "batch_folder", "file"), store.path, "overwrite")

@@ -1,11 +1,12 @@
-"""Stored tables of replaceable batches: Parquet partitioned by ``batch_uuid``.
-
-A batch (the rows of one source file) is the unit of load, reload and delete,
-so it is the only partition column: replacing a batch rewrites one directory and
-never touches another. Replacement uses Spark's dynamic partition overwrite. That
-leaves a batch without new rows as it was, so every replaced batch also gets one
-marker row, which readers pass over. All writes go through Spark's commit
-protocol, so a lost executor only retries its task.
+"""Stored tables of replaceable batches: Parquet in a fixed number of folders.
+
+A batch (the rows of one source file) is the unit of load, reload and delete. Most
+batches are small and there may be millions, so many share a folder, which a hash
+of ``batch_uuid`` tells: listing, opening and writing files takes time by the size of the
+table, not by its number of batches. Replacing a batch rewrites its folder by way of a
+copy, so that the other batches there outlive a crash. A folder left without rows would
+keep its old ones, so every replaced batch also gets one marker row, which readers pass
+over. All writes go through Spark's commit protocol, so a lost executor only retries its task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlake.plans.compaction import replace_folders, restore_lost_folders
 from meterlake.schema import FACT_SCHEMA, QUARANTINE_SCHEMA
 from meterlake.session import configure
 
@@ -31,6 +33,15 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
         return None
 
 
+FOLDER = "batch_folder"
+FOLDERS = 256
+
+
+def with_folder(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of the folder that holds their ``batch_uuid``."""
+    return rows.withColumn(FOLDER, F.pmod(F.xxhash64("batch_uuid"), F.lit(FOLDERS)).cast("int"))
+
+
 class BatchStore:
     """A table at ``path``, read and written only through this class."""
 
@@ -41,12 +52,23 @@ class BatchStore:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
 
+    def stored(self, path: str | None = None) -> DataFrame:
+        """All rows with their folder, marker rows included, of the table or of a copy at ``path``."""
+        schema = T.StructType([*self.schema, T.StructField(FOLDER, T.IntegerType())])
+        df = _read(self.spark, path or self.path, schema)
+        return self.spark.createDataFrame([], schema) if df is None else df
+
+    def _rows(self) -> DataFrame:
+        return self.stored().where(F.col(self.required).isNotNull())
+
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        df = _read(self.spark, self.path, self.schema)
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.where(F.col(self.required).isNotNull()).select(*self.schema.names)
+        return self._rows().select(*self.schema.names)
+
+    def folder(self, batch: str | None) -> str:
+        """The folder that holds the rows of ``batch``, among others."""
+        one = self.spark.createDataFrame([(batch,)], "batch_uuid string")
+        return f"{self.path}/{FOLDER}={with_folder(one).first()[FOLDER]}"
 
     def batch_counts(self, batches: DataFrame) -> DataFrame:
         """Rows held now by each batch listed in ``batches`` (column ``batch_uuid``)."""
@@ -55,44 +77,64 @@ class BatchStore:
 
     def of_batches(self, batches: DataFrame) -> DataFrame:
         """Rows of the batches listed in ``batches``; the comparison makes Spark read only their folders."""
-        listed = batches.select("batch_uuid").where("batch_uuid > ''").distinct()
-        return self.read().join(listed, "batch_uuid", "left_semi")
+        return self._of_batches(self._rows(), batches)
+
+    def _of_batches(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        listed = with_folder(batches.select("batch_uuid").where("batch_uuid >= ''").distinct())
+        return rows.join(listed, [FOLDER, "batch_uuid"], "left_semi").select(*self.schema.names)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _write(self, rows: DataFrame, mode: str, overwrite: str = "dynamic") -> None:
-        # Few files a batch; a large batch is still written by many tasks.
-        gathered = self.spark.sql("SELECT /*+ REBALANCE(batch_uuid) */ * FROM {rows}", rows=self._shaped(rows))
-        gathered.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy("batch_uuid").parquet(self.path)
+    def write_folders(self, rows: DataFrame, path: str, mode: str = "errorifexists", overwrite: str = "dynamic") -> None:
+        """Write ``rows``, as they are dealt out to tasks, to their folders below ``path``.
+
+        They are sorted, for facts by time, so a filter on that reads few pages of a file.
+        """
+        placed = with_folder(rows.select(*self.schema.names)).sortWithinPartitions(FOLDER, self.required)
+        placed.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(FOLDER).parquet(path)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that a folder gets few files; a large one is still written by many tasks."""
+        return with_folder(self._shaped(rows)).hint("rebalance", FOLDER)
 
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table, replacing any earlier content."""
-        self._write(rows, "overwrite", "static")
+        restore_lost_folders(self)
+        self.write_folders(self.gathered(rows), self.path, "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; a batch loaded twice this way holds its rows twice."""
-        self._write(rows, "append")
+        restore_lost_folders(self)
+        self.write_folders(self.gathered(rows), self.path, "append")
 
     def append_once(self, rows: DataFrame, key: str) -> None:
         """Add rows, but for those whose batch already held a row of the same ``key``.
 
         A run that died halfway can so be repeated. ``rows`` is read twice: store it first.
         """
+        restore_lost_folders(self)
         held = self.of_batches(rows).select("batch_uuid", key)
         self.append(rows.join(held, ["batch_uuid", key], "left_anti"))
 
     def replace_batches(self, rows: DataFrame, batches: DataFrame) -> None:
         """Make each batch listed in ``batches`` hold exactly its rows in ``rows`` (possibly none)."""
+        restore_lost_folders(self)
         listed = batches.select("batch_uuid").distinct()
+        folders = [r[0] for r in with_folder(listed).select(FOLDER).distinct().collect()]
+        if not folders:
+            return
         new = rows.join(listed, "batch_uuid", "left_semi")
-        self._write(self._shaped(new).unionByName(self._shaped(listed)), "overwrite")
+        gone = listed.withColumnRenamed("batch_uuid", "gone")
+        others = self._rows().where(F.col(FOLDER).isin(folders)).join(gone, F.col("batch_uuid").eqNullSafe(F.col("gone")), "left_anti")
+        replace_folders(self, self.gathered(self._shaped(others).unionByName(self._shaped(new)).unionByName(self._shaped(listed))))
 
     def delete_batch(self, batch: str) -> int:
         """Remove one batch; returns the number of rows it held."""
-        n = self.read().where(F.col("batch_uuid") == batch).count()
+        restore_lost_folders(self)
+        one = self.spark.createDataFrame([(batch,)], "batch_uuid string")
+        n = self.of_batches(one).count()
         if n:
-            one = self.spark.createDataFrame([(batch,)], "batch_uuid string")
             self.replace_batches(self.spark.createDataFrame([], self.schema), one)
         return n
 
@@ -162,7 +204,7 @@ def _ranges(rows: DataFrame) -> DataFrame:
 
 
 class FactStore(BatchStore):
-    """The fact table. It knows each batch's first and last use, so a time range opens few batches.
+    """The fact table. It knows each batch's first and last use, so a time range opens few folders or pages.
 
     Rows are read twice when written, first for their times: store costly ones before.
     """
@@ -191,13 +233,15 @@ class FactStore(BatchStore):
         self.ranges.narrow(listed.join(_ranges(self.of_batches(listed)), "batch_uuid", "left"))
 
     def between(self, start, end) -> DataFrame:
-        """All facts with ``start`` <= ``use_timestamp`` < ``end``; batches that can hold none stay closed."""
-        rows = self.read().where((F.col("use_timestamp") >= F.lit(start)) & (F.col("use_timestamp") < F.lit(end)))
+        """All facts with ``start`` <= ``use_timestamp`` < ``end``; folders without a batch that can hold any stay closed."""
+        rows = self._rows().where((F.col("use_timestamp") >= F.lit(start)) & (F.col("use_timestamp") < F.lit(end)))
         ranges = self.ranges.read()
         if ranges is None:
-            return rows
-        near = ranges.where((F.col("last") >= F.lit(start)) & (F.col("first") < F.lit(end)) & (F.col("batch_uuid") > "")).select("batch_uuid")
-        return rows.join(near, "batch_uuid", "left_semi").select(*self.schema.names).unionByName(rows.where("batch_uuid is null"))
+            return rows.select(*self.schema.names)
+        near = ranges.where((F.col("last") >= F.lit(start)) & (F.col("first") < F.lit(end)))
+        without = self.spark.createDataFrame([(None,)], "batch_uuid string")
+        unnamed = rows.where("batch_uuid is null").where(F.col(FOLDER) == with_folder(without).first()[FOLDER])
+        return self._of_batches(rows, near).unionByName(unnamed.select(*self.schema.names))
 
 
 class Quarantine(BatchStore):

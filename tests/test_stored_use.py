@@ -14,7 +14,7 @@ from meterlake.plans import compaction
 from meterlake.plans.compaction import batch_files, compact
 from meterlake.plans.daily_use import DailyUse, rolling_active_users, user_history
 from meterlake.plans.refresh import LIVE_SUMMARIES, SummaryStore, keep_summary_current, refresh_summaries
-from meterlake.plans.store import FactStore
+from meterlake.plans.store import FOLDER, FactStore
 from meterlake.schema import AUTH_COMPONENTS, FACT_SCHEMA
 from tests.compare import assert_same_bag
 
@@ -84,8 +84,8 @@ def test_upkeep_reads_only_changed_batches(spark, store, workdir):
     kept = DailyUse(spark, f"{workdir}/use")
     kept.build(store)
     for batch in "bcde":  # facts that can't be read would stop the update
-        shutil.rmtree(f"{store.path}/batch_uuid={batch}")
-    rows = kept.read().where("batch_uuid <> 'a'")
+        shutil.rmtree(store.folder(batch))
+    rows = kept.stored().where(F.col(FOLDER) != int(kept.folder("a").rpartition("=")[2]))  # its files must stay
     before = rows.count()
     kept.update(store, listed(spark, "a"))
     assert rows.count() == before > 0
@@ -159,8 +159,9 @@ def test_batches_outside_the_range_stay_closed(spark, workdir):
     store = FactStore(spark, f"{workdir}/facts")
     rows = use(spark, 60).withColumn("batch_uuid", F.date_format("use_timestamp", "yyyy-MM"))
     store.create(rows)
+    wanted = os.path.basename(store.folder("2022-03"))
     for name in os.listdir(store.path):
-        if "2022-03" not in name and name.startswith("batch"):
+        if name != wanted and name.startswith("batch"):
             for file in os.listdir(f"{store.path}/{name}"):
                 if file.startswith("part"):
                     open(f"{store.path}/{name}/{file}", "wb").write(b"not a table: it must not be opened")
@@ -196,14 +197,14 @@ def test_compaction_keeps_rows_and_needs_no_second_run(spark, store):
     assert all(r.files <= -(-sizes[r.batch_uuid] // target) for r in found) and sum(r.files for r in found) > 6
 
 
-@pytest.mark.parametrize("lost", [[], ["batch_uuid=a", "batch_uuid=__HIVE_DEFAULT_PARTITION__"]])
+@pytest.mark.parametrize("lost", [[], ["a", None]])
 def test_interrupted_compaction_is_made_good(spark, store, monkeypatch, lost):
     rows = use(spark, 600)
     crowd(store, rows)
 
     def stop(store, copy):
-        for name in lost:  # removed, but not replaced yet
-            shutil.rmtree(f"{store.path}/{name}")
+        for batch in lost:  # removed, but not replaced yet
+            shutil.rmtree(store.folder(batch))
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -214,3 +215,31 @@ def test_interrupted_compaction_is_made_good(spark, store, monkeypatch, lost):
     compact(store)
     assert same_rows(store.read(), rows.union(more)) and all(r.files == 1 for r in batch_files(store).collect())
     assert compact(store) == 0
+
+
+def many_batches(spark, number):
+    rows = spark.range(number).select("id", F.lit("c").alias("used_component"), F.lit(START).alias("use_timestamp"), F.concat(F.lit("batch-"), "id").alias("batch_uuid"))
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA])
+
+
+def test_files_do_not_grow_with_the_number_of_batches(spark, workdir):
+    store, rows = FactStore(spark, f"{workdir}/facts"), many_batches(spark, 2000)
+    store.create(rows)
+    store.replace_batches(rows.where("id < 500"), rows.where("id < 1000").select("batch_uuid"))
+    assert same_rows(store.read(), rows.where("id < 500 or id >= 1000"))
+    assert len(store.read().inputFiles()) <= 300
+
+
+def test_other_batches_of_a_folder_outlive_an_interrupted_replacement(spark, workdir, monkeypatch):
+    store, rows = FactStore(spark, f"{workdir}/facts"), many_batches(spark, 1000)
+    store.create(rows)
+
+    def stop(store, copy):
+        shutil.rmtree(store.folder("batch-7"))  # removed, but not replaced yet
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(compaction, "put_in_place", stop)
+        store.delete_batch("batch-7")
+    store.append(rows.where("id = 7"))
+    assert same_rows(store.read(), rows)
