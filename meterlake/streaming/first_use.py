@@ -24,23 +24,38 @@ NOTICE = "used_component string, use_user string, use_amount_units string, porti
 _STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+BUCKETS = 128
+_NONE = 2**63 - 1
+
+
 class _FirstUse(StatefulProcessor):
-    """Holds one user's earliest use, in microseconds."""
+    """Holds the earliest use, in microseconds, of all users in one bucket, as an Arrow table.
+
+    They are compared together: a call and a state of its own for each user would take most of the time.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "first long")
+        self.held = handle.getValueState("held", "uses binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(list(rows)).groupby("portion")["first"].min()
-        known = self.first.get()[0] if self.first.exists() else None
-        sent = []
-        for portion, first in arrived.items():
-            if known is None or first < known:
-                sent.append((portion, first, known))
-                known = int(first)
-        if sent:
-            self.first.update((known,))
-            yield pd.DataFrame([(*[part[1:] if part else None for part in key], *notice) for notice in sent], columns=[*KEYS, "portion", "first", "corrects"]).astype({"corrects": "Int64"})
+        uses = pd.concat(list(rows))[[*KEYS, "portion", "first"]].assign(new=True)
+        if self.held.exists():
+            known = pa.ipc.open_stream(bytes(self.held.get()[0])).read_pandas()
+            uses = pd.concat([known.assign(portion=0, new=False), uses])
+        uses = uses.groupby([*KEYS, "new", "portion"], as_index=False)["first"].min()  # sorted, known uses first
+        least = uses.groupby(KEYS)["first"].cummin()
+        before = least.groupby([uses[name] for name in KEYS]).shift(fill_value=_NONE)
+        sent = uses["new"] & (uses["first"] < before)
+        if sent.any():
+            earliest = pa.Table.from_pandas(uses.groupby(KEYS, as_index=False)["first"].min(), preserve_index=False)
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, earliest.schema) as writer:
+                writer.write_table(earliest)
+            self.held.update((out.getvalue().to_pybytes(),))
+            notices = uses[sent].assign(corrects=before[sent].astype("Int64").mask(before[sent] == _NONE))
+            for name in KEYS:
+                notices[name] = [text[1:] if text else None for text in notices[name]]
+            yield notices[[*KEYS, "portion", "first", "corrects"]]
 
     def close(self) -> None:
         pass
@@ -66,7 +81,8 @@ def first_use_notices(facts: DataFrame) -> DataFrame:
     times = facts.select(*keys, F.col("portion").cast("long").alias("portion"), F.unix_micros("use_timestamp").alias("first"))
     reduced = times.mapInArrow(_earliest, times.schema).select(*[F.coalesce(name, F.lit("")).alias(name) for name in KEYS], "portion", "first")
     schema = T._parse_datatype_string(NOTICE.replace("first_use timestamp, corrects timestamp", "first long, corrects long"))
-    sent = reduced.groupBy(*KEYS).transformWithStateInPandas(_FirstUse(), schema, outputMode="Append", timeMode="None")
+    dealt = reduced.withColumn("bucket", F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)))
+    sent = dealt.groupBy("bucket").transformWithStateInPandas(_FirstUse(), schema, outputMode="Append", timeMode="None")
     return sent.select(*KEYS, "portion", F.timestamp_micros("first").alias("first_use"), F.timestamp_micros("corrects").alias("corrects"))
 
 

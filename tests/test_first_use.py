@@ -34,6 +34,15 @@ def test_notices_equal_plain_bookkeeping(spark, workdir):
     assert set(found) == plain(facts.collect(), 4) and len(found) == len(set(found))
 
 
+def test_state_is_held_for_many_users_together(spark, workdir):
+    facts = use(spark, 1).drop("use_user").crossJoin(spark.range(20_000).select(F.concat(F.lit("user-"), "id").alias("use_user"))).withColumn("portion", F.lit(0))
+    facts.write.parquet(f"{workdir}/in")
+    query = start_notices(spark, f"{workdir}/in", facts.schema, f"{workdir}/out", f"{workdir}/state")
+    query.awaitTermination()
+    states = [state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert spark.read.parquet(f"{workdir}/out").count() == 20_000 and 0 < max(states) <= 128
+
+
 def test_notices_run_until_stopped(spark, workdir):
     facts = use(spark, 5).withColumn("portion", F.lit(0))
     facts.write.parquet(f"{workdir}/in")
