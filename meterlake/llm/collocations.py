@@ -55,12 +55,30 @@ def _ngrams(piece: Texts, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers byte by byte: first the lowest byte of all, then the next; small numbers compress well so."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte: first the lowest byte of all, then the next, as far as the largest needs; small numbers compress well so."""
+    size = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([size]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    found = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((found.shape[1], 8), np.uint8)
+    out[:, : data[0]] = found.T
+    return out.view("<u8").ravel()
+
+
+def _dealt(keys: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct keys and their counts for each part of ``width`` keys; sorts ``keys`` in place and takes room for one part at a time."""
+    if not len(keys):
+        return
+    keys.sort()
+    parts = range(int(keys[0]) // width, int(keys[-1]) // width + 1)
+    edges = np.searchsorted(keys, np.array([part * width for part in parts], np.uint64)).tolist()
+    for part, a, b in zip(parts, edges, [*edges[1:], len(keys)], strict=True):
+        if a < b:
+            own = keys[a:b]
+            first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+            yield part, own[first], np.diff(first, append=len(own))
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +136,8 @@ def likely_frequent(texts: DataFrame, longest: int, threshold: int, part_bytes:
         def dealt() -> Iterator[pa.RecordBatch]:
             keys = np.concatenate(waiting)
             waiting.clear()
-            keys.sort()
-            first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
-            keys, counts = keys[first], np.diff(first, append=len(keys))
-            part = (keys // np.uint64(width)).astype(np.int64)
-            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
-            for a, b in zip(edges, edges[1:]):  # one at a time: a row may have megabytes
-                row = part[a : a + 1], [_packed(np.diff(keys[a:b], prepend=np.uint64(0)))], [_packed(counts[a:b])]
+            for part, own, counts in _dealt(keys, width):  # one at a time: a row may have megabytes
+                row = [part], [_packed(np.diff(own, prepend=np.uint64(0)))], [_packed(counts)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, row, (pa.int32(), pa.binary(), pa.binary()))), ["part", "keys", "counts"])
 
         waiting: list[np.ndarray] = []

@@ -2,12 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from meterlake.llm.collocations import Summary, find_collocations
+from meterlake.llm.collocations import Summary, _dealt, _packed, _unpacked, find_collocations
 from tests.llm.test_operators import ODD, prose
 
 
@@ -58,3 +59,21 @@ def test_summary_keeps_every_frequent_key():
         summary.add(*np.unique(part, return_counts=True))
         assert summary.lost < 30
     assert set(range(200)) <= set(summary.frequent().tolist()) and len(summary.keys) <= summary.capacity
+
+
+def test_counts_of_keys_take_little_room():
+    draw = np.random.default_rng(3)
+    keys, width = draw.integers(0, 1 << 39, 1 << 19, dtype=np.uint64), (1 << 39) // 16
+    keys[::3] = keys[0]
+    expected = dict(zip(*np.unique(keys, return_counts=True), strict=True))
+    tracemalloc.start()
+    stored = [(part, _packed(np.diff(own, prepend=np.uint64(0))), _packed(counts)) for part, own, counts in _dealt(keys, width)]
+    room = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert room < 2 * keys.nbytes and sum(len(k) + len(n) for _, k, n in stored) < 8 * len(expected)
+    found = {}
+    for part, gaps, counts in stored:
+        own = np.cumsum(_unpacked(gaps), dtype=np.uint64)
+        assert set((own // np.uint64(width)).tolist()) == {part}
+        found |= dict(zip(own, _unpacked(counts), strict=True))
+    assert found == expected
