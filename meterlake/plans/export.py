@@ -13,12 +13,13 @@ def export_parquet(facts: DataFrame, path: str) -> None:
     facts.write.mode("errorifexists").parquet(path)
 
 
-def export_csv(facts: DataFrame, path: str) -> None:
+def export_csv(facts: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Write gzip CSV in the loader's dialect: comma, pipe quote, upper-case header.
 
     ``id`` and ``batch_uuid`` are left out (a reload derives the batch from the
     file path). CSV cannot tell NULL from '', so NULL text reads back as '', and a
-    NULL JSON object is written as '{}'.
+    NULL JSON object is written as '{}'. A gzip file is read by one task, so none
+    gets more than ``rows_per_file`` rows.
     """
     cols = [c for c in LOADED_FACT_COLUMNS if c != "batch_uuid"]
     out = facts.select(
@@ -38,5 +39,6 @@ def export_csv(facts: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("compression", "gzip")
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )

@@ -138,6 +138,13 @@ def test_exports_hold_all_facts(spark, sf, workdir):
     assert loaded.select(columns).exceptAll(kept).count() == kept.exceptAll(loaded.select(columns)).count() == 0
 
 
+def test_large_exports_are_read_back_by_many_tasks(spark, workdir):
+    export_csv(facts(spark, *[(i, "x", "a") for i in range(5)]).coalesce(1), f"{workdir}/csv", rows_per_file=2)
+    files = spark.createDataFrame([(f"{workdir}/csv/{n}",) for n in os.listdir(f"{workdir}/csv") if n.endswith(".gz")], "path string")
+    _, loaded, _ = load_files(spark, files, "", f"{workdir}/load")
+    assert files.count() == 3 and loaded.count() == 5
+
+
 def test_rebuild_takes_every_good_file_and_tells_of_the_others(spark, workdir):
     store = FactStore(spark, f"{workdir}/facts")
     store.create(facts(spark, (1, "old", "other")))
