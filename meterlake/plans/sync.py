@@ -2,7 +2,7 @@
 
 One sync run lists every feed folder, skips files whose latest successful load
 saw the same size and modification time, and reloads the rest in one Spark job:
-headers are probed, files are scanned once per distinct header, records go
+headers are probed, files of equally many columns are scanned together, records go
 through the cleaning chain, and every good file replaces its batch. A file whose
 header fails or that has any rejected record fails alone and keeps its old batch;
 given a quarantine, a file's good records load and only its rejected ones go there.

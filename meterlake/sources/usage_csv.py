@@ -2,8 +2,8 @@
 
 Files may be gzipped, whatever their name, and cells may hold commas, pipes
 (doubled inside quotes) and newlines. Spark's CSV reader binds cells by position,
-so files with the same header are scanned together and files with different
-headers never share a scan. Headers are read first, by a distributed probe that
+so files with equally many columns are scanned together, whatever their names; the
+cleaning chain binds cells to names. Headers are read first, by a distributed probe that
 opens each file and parses only its first record. Spark passes over names that
 start with '_' or '.' and unpacks only names that end in '.gz'; files that it would
 miss or misread are copied to a plain name in the shared scratch folder and read
@@ -145,8 +145,8 @@ def split_record(raw: F.Column) -> F.Column:
     )
 
 
-def scan_header_group(spark: SparkSession, locations: list[str], width: int, skip_header: bool = True) -> DataFrame:
-    """Scan files that share one header of ``width`` names: (location, at, cells).
+def scan_files(spark: SparkSession, locations: list[str], width: int, skip_header: bool = True) -> DataFrame:
+    """Scan files whose headers have ``width`` names: (location, at, cells).
 
     ``at`` counts on by one from record to record of a file: multi-line CSV files
     are never split, so a single task reads all of a file in order.
@@ -177,21 +177,17 @@ def read_usage_csv(spark: SparkSession, headers: DataFrame, root: str = "", blan
     """Records of the given files: (path, at, cells), bound by position within each file.
 
     ``headers`` is the output of ``probe_headers``: only files with a readable,
-    non-empty header are scanned, one scan per distinct header. The distinct
-    headers and their paths are file metadata, collected to plan the scans.
+    non-empty header are scanned, one scan per number of names. These numbers and
+    the paths are file metadata, collected to plan the scans.
     With ``blank_first_line`` the records of files whose first line is blank are
     read too (the parser skips blank lines, so no line is taken as a header).
     """
-    groups: dict[tuple, list[str]] = {}
-    for r in headers.where(F.size("header") > 0).select("path", "header", "copy").collect():
-        groups.setdefault(tuple(r.header), []).append(r.copy or root + r.path)
-    scans = []
-    for header, paths in groups.items():
-        if header == ("",):
-            if blank_first_line:
-                scans.append(scan_header_group(spark, paths, 1, skip_header=False))
-            continue
-        scans.append(scan_header_group(spark, paths, len(header)))
+    groups: dict[tuple[int, bool], list[str]] = {}
+    named = F.size("header") > F.when(F.col("header") == F.array(F.lit("")), 1).otherwise(0)
+    for r in headers.where(F.size("header") > 0).select("path", "copy", F.size("header").alias("width"), named.alias("named")).collect():
+        if r.named or blank_first_line:
+            groups.setdefault((r.width, r.named), []).append(r.copy or root + r.path)
+    scans = [scan_files(spark, paths, width, skip_header=named) for (width, named), paths in sorted(groups.items())]
     if not scans:
         return spark.createDataFrame([], "path string, at long, cells array<string>")
     records = scans[0]

@@ -57,6 +57,17 @@ def test_every_file_name_and_long_cells_are_read(spark, workdir):
     assert sorted((r.path, r.cells) for r in found) == sorted((p, cells) for p in paths for cells in expected)
 
 
+def test_files_of_equal_width_are_scanned_together(spark, workdir):
+    paths = [put(workdir, f"{name}.csv", f"USED_COMPONENT,{name}", f"{name},1") for name in "abcdef"]
+    paths += [put(workdir, "one.csv", "only", "x"), put(workdir, "blank.csv", "", "y")]
+    probe_headers(spark.createDataFrame([(p,) for p in paths], "path string")).write.parquet(f"{workdir}/headers")
+    headers = spark.read.parquet(f"{workdir}/headers")
+    found = read_usage_csv(spark, headers)
+    assert sorted(r.cells for r in found.collect()) == [*([name, "1"] for name in "abcdef"), ["x"]]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 2
+    assert ["y"] in [r.cells for r in read_usage_csv(spark, headers, blank_first_line=True).collect()]
+
+
 def test_loading_one_file(spark, workdir):
     store = FactStore(spark, f"{workdir}/facts")
     store.create(facts(spark, (1, "old", "other")))
