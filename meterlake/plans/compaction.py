@@ -8,10 +8,12 @@ complete; the next write puts it back before it does anything else.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import TYPE_CHECKING
 
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 if TYPE_CHECKING:
@@ -100,5 +102,19 @@ def replace_folders(store: BatchStore, rows: DataFrame) -> None:
 
 def put_in_place(store: BatchStore, copy: str) -> None:
     """Replace the copied folders, each file of the copy by one of the table."""
-    rows = store.stored(copy).withColumn("file", F.col("_metadata.file_path"))
-    store.write_folders(rows.repartition(len(rows.inputFiles()), "batch_folder", "file"), store.path, "overwrite")
+    with one_file_per_task(store.spark):
+        store.write_folders(store.stored(copy), store.path, "overwrite")
+
+
+@contextmanager
+def one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let each task of a read have one whole file, so that files can be rewritten without a shuffle."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "1t")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

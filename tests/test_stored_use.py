@@ -217,6 +217,18 @@ def test_interrupted_compaction_is_made_good(spark, store, monkeypatch, lost):
     assert compact(store) == 0
 
 
+def test_copied_files_are_put_in_place_without_a_shuffle(spark, store, workdir, monkeypatch):
+    rows, plans = use(spark, 600), []
+    store.create(rows)
+    store.write_folders(store.stored().repartition(5), copy := f"{workdir}/copy")
+    size, write = spark.conf.get("spark.sql.files.maxPartitionBytes"), store.write_folders
+    monkeypatch.setattr(store, "write_folders", lambda rows, *rest: (plans.append(rows._jdf.queryExecution().toString()), write(rows, *rest)))
+    compaction.put_in_place(store, copy)
+    assert "Exchange" not in plans[0] and "Repartition" not in plans[0]
+    assert same_rows(store.read(), rows) and len(store.read().inputFiles()) == len(store.stored(copy).inputFiles())
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
 def many_batches(spark, number):
     rows = spark.range(number).select("id", F.lit("c").alias("used_component"), F.lit(START).alias("use_timestamp"), F.concat(F.lit("batch-"), "id").alias("batch_uuid"))
     return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA])
