@@ -242,6 +242,12 @@ def test_files_do_not_grow_with_the_number_of_batches(spark, workdir):
     assert len(store.read().inputFiles()) <= 300
 
 
+def test_a_small_load_of_many_batches_opens_few_files(spark, workdir):
+    rows = use(spark, 600).withColumn("batch_uuid", F.col("id").cast("string"))
+    FactStore(spark, f"{workdir}/facts").append(rows)
+    assert len(spark.read.parquet(f"{workdir}/facts").inputFiles()) <= 64
+
+
 def test_other_batches_of_a_folder_outlive_an_interrupted_replacement(spark, workdir, monkeypatch):
     store, rows = FactStore(spark, f"{workdir}/facts"), many_batches(spark, 1000)
     store.create(rows)
