@@ -53,9 +53,12 @@ def anonymise_inactive_users(facts: FactStore, summaries: SummaryStore, use: Dai
     Nothing else may write to these tables meanwhile. A second run changes nothing.
     """
     restore_lost_folders(facts)
-    names = inactive_users(facts.read(), as_of, months)
-    for store in (use, facts):
-        if store is not None:
-            remove_names(store, names)
+    names = inactive_users(facts.read(), as_of, months).persist()  # found once for all steps
+    try:
+        for store in (use, facts):
+            if store is not None:
+                remove_names(store, names)
+    finally:
+        names.unpersist()
     refresh_summaries(facts.read(), summaries, as_of)
     summaries.drop_older()

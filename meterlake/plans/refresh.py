@@ -60,10 +60,10 @@ class SummaryStore:
     def write(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest version of ``name``; returns its folder."""
         keys = cluster_by or [c for c in df.columns[:2]]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         version = "v" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
         target = f"{self.path}/{name}/{version}"
-        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
+        # No number of parts is given, so Spark merges small ones: a short summary gets one file.
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
         own = self._written.setdefault(name, [])
         own.append(target)
         while len(own) > 2:  # the last but one may still have readers

@@ -135,6 +135,13 @@ def test_interrupted_summary_is_passed_over(spark, workdir):
     assert store.read("totals").first().n == 1
 
 
+def test_short_summary_gets_one_file(spark, workdir):
+    store = SummaryStore(spark, workdir)
+    store.write("totals", spark.range(100).selectExpr("id % 10 AS k", "id AS n"))
+    stored = store.read("totals")
+    assert len(stored.inputFiles()) == 1 and [tuple(r) for r in stored.collect()] == sorted((n % 10, n) for n in range(100))
+
+
 def test_exports_hold_all_facts(spark, sf, workdir):
     table = spark.read.parquet(f"{sf}/usage_facts.parquet")
     export_parquet(table, f"{workdir}/parquet")
